@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.common import read_table
+from storeledger.operators import assignment as A
 from storeledger.operators import dimensions as D
 from storeledger.operators import pricing as PR
 
@@ -62,3 +63,34 @@ def department_product_pools(spark: SparkSession, root: str) -> DataFrame:
 def management_chain(spark: SparkSession, root: str) -> DataFrame:
     """Depth, top manager and status of each employee's reporting chain."""
     return D.management_chain(read_table(spark, root, "employees"))
+
+
+def assign_customers(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A reproducible uniformly chosen customer for each landed sale row lacking one."""
+    return A.assign_customers(read_table(spark, root, "sales_raw"), read_table(spark, root, "customers"), seed)
+
+
+def assign_staff(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """An eligible staff member for each sale, from its department when it has any."""
+    return A.assign_staff(read_table(spark, root, "sales_raw"), read_table(spark, root, "employees"), seed)
+
+
+def sample_basket_products(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """k distinct products per sale from its department's pool or the whole catalogue."""
+    return A.sample_basket_products(
+        read_table(spark, root, "sales_raw"),
+        read_table(spark, root, "sale_items_raw"),
+        read_table(spark, root, "products"),
+        read_table(spark, root, "departments"),
+        seed,
+    )
+
+
+def weighted_department_assignment(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A department per sale in proportion to fixed popularity weights."""
+    return A.weighted_department_assignment(read_table(spark, root, "sales_raw"), seed)
+
+
+def weighted_payment_assignment(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A payment method for each landed sale row lacking one, by fixed weights."""
+    return A.weighted_payment_assignment(read_table(spark, root, "sales_raw"), seed)
