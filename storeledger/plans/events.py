@@ -146,6 +146,27 @@ def stream_event_archive(spark: SparkSession, root: str) -> DataFrame:
     return run_topic_ingest(spark, root).read_archive()
 
 
+def stream_drain_on_idle(spark: SparkSession, root: str, idle_seconds: float = 10.0) -> DataFrame:
+    """Consume the topic with a processing-time trigger until it is quiet for ``idle_seconds``, then stop.
+
+    The snapshot is finite, so a short quiet period shows it is exhausted;
+    live runs use the 120-second default of ``run_until_idle``.  Returns one
+    row: why it stopped, micro-batches and input rows seen, and headers stored.
+    """
+    from storeledger.streaming.drain import run_until_idle
+
+    work = new_run_dir(spark, "drain")
+    stage_topic_files(spark, read_table(spark, root, "sale_events"), f"{work}/topic", DEFAULT_MICRO_BATCHES)
+    ingest = SaleEventIngest(spark, f"{work}/out", IngestOptions(archive=False))
+    q = ingest.start(topic_file_stream(spark, f"{work}/topic"), f"{work}/checkpoint", available_now=False, processing_time="1 second")
+    res = run_until_idle(q, idle_seconds=idle_seconds)
+    headers = ingest.read("headers").count()
+    return spark.createDataFrame(
+        [(res.reason, res.batches, res.input_rows, float(idle_seconds), headers)],
+        "stop_reason string, batches bigint, input_rows bigint, idle_seconds double, headers_stored bigint",
+    )
+
+
 def stream_restart_resume(spark: SparkSession, root: str, micro_batches: int = DEFAULT_MICRO_BATCHES) -> DataFrame:
     """Ingest half the topic, fail between the header and item writes, then resume to the end.
 
