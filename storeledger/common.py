@@ -68,3 +68,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def null_safe_key(*cols: str | Column) -> Column:
     """Key parts joined by '|', a null part written as empty."""
     return F.concat_ws("|", *[F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")) for c in cols])
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting that it has at most ``max_rows`` rows;
+    a larger side is left to the planner (shuffle join, re-planned by AQE)."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeledger.common import bounded_broadcast
 from storeledger.functions.money import ratio_half_up
 from storeledger.operators.metrics import dated_lines
 from storeledger.operators.ordering import count_strictly_below
@@ -319,7 +320,7 @@ def supplier_sales_share(items: DataFrame, products: DataFrame, suppliers: DataF
     per = items.groupBy("product_id").agg(F.sum("item_total").alias("r"))
     sup = products.groupBy("product_id").agg(F.min("supplier_id").alias("supplier_id"))
     by_sup = per.join(sup, "product_id", "left").groupBy("supplier_id").agg(F.sum("r").alias("revenue"))
-    names = F.broadcast(suppliers.select("supplier_id", "name").dropDuplicates(["supplier_id"]))
+    names = bounded_broadcast(suppliers.select("supplier_id", "name").dropDuplicates(["supplier_id"]))
     total = F.sum("revenue").over(Window.partitionBy(F.lit(0)))
     return by_sup.join(names, "supplier_id", "left").select(
         "supplier_id",

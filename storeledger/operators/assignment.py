@@ -41,6 +41,7 @@ PAYMENT_WEIGHTS = (
 
 MAX_BASKET = 10
 GLOBAL_POOL = "*"
+BROADCAST_POOLS = 100_000  # largest pool-size table (one row per pool) joined by broadcast
 
 
 def _ordinals(rows: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def _choose_pool(df: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
     glob = sizes.where(F.col("pool") == GLOBAL_POOL).select(F.col("size").alias("_all_size"))
     g_size = glob.first()
     all_size = int(g_size["_all_size"]) if g_size else 0
-    j = df.join(F.broadcast(own), F.col(group).cast("string") == F.col("_own"), "left")
+    if own.count() <= BROADCAST_POOLS:
+        own = F.broadcast(own)
+    j = df.join(own, F.col(group).cast("string") == F.col("_own"), "left")
     use_own = F.coalesce(F.col("_own_size"), F.lit(0)) > 0
     return j.select(
         *df.columns,

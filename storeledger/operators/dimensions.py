@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeledger.common import cut_lineage
+from storeledger.common import bounded_broadcast, cut_lineage
 from storeledger.functions.codes import code_number, job_level, prefixed_code, product_code
 from storeledger.operators.ordering import dense_positions
 
@@ -33,7 +33,7 @@ def eligible_staff(employees: DataFrame) -> DataFrame:
 
 def department_product_pools(products: DataFrame, departments: DataFrame) -> DataFrame:
     """Distinct (dept_id, product_id) of known departments with a 0-based pool index and the pool size."""
-    known = F.broadcast(departments.select("dept_id").distinct())
+    known = bounded_broadcast(departments.select("dept_id").distinct())
     pairs = products.select("dept_id", "product_id").where(F.col("product_id").isNotNull()).join(
         known, "dept_id", "left_semi"
     ).distinct()

@@ -84,6 +84,16 @@ def _money(v: Column, name: str, dtype: T.DecimalType = MONEY) -> Column:
     return F.round(F.try_variant_get(v, f"$.{name}", _EXACT), dtype.scale).try_cast(dtype)
 
 
+def _once(*cols: Column) -> Column:
+    """Evaluate ``cols`` once per row as new columns.
+
+    A one-element ``inline`` is a generator, and predicates are never pushed
+    below it, so later filters refer to these columns instead of re-deriving
+    them (a filter gets no common-subexpression elimination).
+    """
+    return F.inline(F.array(F.struct(*cols)))
+
+
 def decode_events(topic: DataFrame) -> DataFrame:
     """Parse and validate topic records.
 
@@ -91,49 +101,52 @@ def decode_events(topic: DataFrame) -> DataFrame:
     ``v`` (the parsed VARIANT, null unless a JSON object), ``sale_ts``
     (timestamp_ntz of sale_time) and ``reason``: the first failing rule, null
     for a valid event.  Duplicates are judged later, against other events.
+    Each payload is parsed exactly once.
     """
+    keys = ["event_offset", "topic_partition", "received_at"]
     raw = F.col("value").cast("string")
     text = F.btrim(F.make_valid_utf8(raw), F.lit(_JSON_SPACE))
-    parsed = F.try_parse_json(text)
-    is_object = text.startswith("{") & text.endswith("}") & parsed.isNotNull() & F.is_valid_utf8(raw)
     df = topic.select(
-        "event_offset",
-        "topic_partition",
-        "received_at",
-        "value",
-        F.make_valid_utf8(raw).alias("payload"),
-        F.when(F.col("value").isNull() | (F.length(text) == 0), True).otherwise(False).alias("_empty"),
-        F.when(is_object, parsed).alias("v"),
+        *keys,
+        _once(
+            F.make_valid_utf8(raw).alias("payload"),
+            (F.col("value").isNull() | (F.length(text) == 0)).alias("_empty"),
+            F.when(text.startswith("{") & text.endswith("}") & F.coalesce(F.is_valid_utf8(raw), F.lit(False)), text).alias("_obj"),
+        ),
     )
+    df = df.select(*keys, "payload", "_empty", _once(F.try_parse_json(F.col("_obj")).alias("v")))
     v = F.col("v")
-    sid = _field(v, "sale_id")
-    stime = _field(v, "sale_time")
-    dept = _field(v, "dept_id")
-    sale_ts = F.when(_kind(stime) == "STRING", parse_iso_local_datetime(F.try_variant_get(stime, "$", "string")))
-    dept_ok = dept.isNull() | F.is_variant_null(dept) | (
-        F.coalesce(_kind(dept).rlike(_INTEGRAL), F.lit(False)) & F.try_variant_get(dept, "$", "int").isNotNull()
+    sid, stime, dept = _field(v, "sale_id"), _field(v, "sale_time"), _field(v, "dept_id")
+    df = df.select(
+        *keys,
+        "payload",
+        "_empty",
+        "v",
+        _once(
+            ((_kind(sid) == "STRING") & (F.length(F.try_variant_get(sid, "$", "string")) > 0)).alias("_sid_ok"),
+            F.when(_kind(stime) == "STRING", parse_iso_local_datetime(F.try_variant_get(stime, "$", "string"))).alias("sale_ts"),
+            (
+                dept.isNull()
+                | F.is_variant_null(dept)
+                | (F.coalesce(_kind(dept).rlike(_INTEGRAL), F.lit(False)) & F.try_variant_get(dept, "$", "int").isNotNull())
+            ).alias("_dept_ok"),
+            F.coalesce(
+                _kind(_field(v, "subtotal")).rlike(_NUMERIC)
+                & _kind(_field(v, "tax")).rlike(_NUMERIC)
+                & _kind(_field(v, "total")).rlike(_NUMERIC),
+                F.lit(False),
+            ).alias("_amounts_ok"),
+        ),
     )
-    amounts_ok = F.lit(True)
-    for name in ("subtotal", "tax", "total"):
-        amounts_ok = amounts_ok & F.coalesce(_kind(_field(v, name)).rlike(_NUMERIC), F.lit(False))
-    sale_id_ok = (_kind(sid) == "STRING") & (F.length(F.try_variant_get(sid, "$", "string")) > 0)
     reason = (
         F.when(F.col("_empty"), "empty")
         .when(v.isNull(), "malformed")
-        .when(~F.coalesce(sale_id_ok, F.lit(False)), "missing_sale_id")
-        .when(F.lit(True) & sale_ts.isNull(), "bad_sale_time")
-        .when(~F.coalesce(dept_ok, F.lit(False)), "bad_dept_id")
-        .when(~amounts_ok, "missing_amount")
-    )
-    return df.select(
-        "event_offset",
-        "topic_partition",
-        "received_at",
-        "payload",
-        "v",
-        sale_ts.alias("sale_ts"),
-        reason.alias("reason"),
+        .when(~F.coalesce(F.col("_sid_ok"), F.lit(False)), "missing_sale_id")
+        .when(F.col("sale_ts").isNull(), "bad_sale_time")
+        .when(~F.coalesce(F.col("_dept_ok"), F.lit(False)), "bad_dept_id")
+        .when(~F.col("_amounts_ok"), "missing_amount")
     )
+    return df.select(*keys, "payload", "v", "sale_ts", reason.alias("reason"))
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from pyspark.sql import types as T
 
+from storeledger.common import bounded_broadcast
 from storeledger.functions.money import ratio_half_up
 
 
@@ -47,7 +49,7 @@ def metrics_department(merged: DataFrame, departments: DataFrame) -> DataFrame:
         )
     )
     per = market_share(per, "dept_id", "report_date", "s")
-    names = F.broadcast(departments.select("dept_id", F.col("name")).dropDuplicates(["dept_id"]))
+    names = bounded_broadcast(departments.select("dept_id", F.col("name")).dropDuplicates(["dept_id"]))
     return per.join(names, "dept_id", "left").select(
         F.col("dept_id").cast("int").alias("dept_id"),
         "name",
