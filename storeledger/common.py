@@ -74,3 +74,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint ``df`` for broadcast only after counting that it has at most ``max_rows`` rows;
     a larger side is left to the planner (shuffle join, re-planned by AQE)."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions from several driver threads (the scheduler
+    interleaves their jobs); returns each task's result and re-raises the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -130,9 +130,10 @@ class SaleEventIngest:
         headers = accepted.select(
             "event_offset", *E.header_columns(F.col("v"), F.col("sale_ts")), "received_at", "sale_ts"
         )
-        headers.select(*HEADER_OUT, "event_offset", "received_at").write.mode("overwrite").parquet(
-            self._batch_path("headers", batch_id)
-        )
+        # Sorted by sale_id so that file statistics let later key-range lookups skip this batch.
+        headers.select(*HEADER_OUT, "event_offset", "received_at").sortWithinPartitions("sale_id").write.mode(
+            "overwrite"
+        ).parquet(self._batch_path("headers", batch_id))
         if self.opt.fail_after_headers_in_batch == batch_id:
             self.opt.fail_after_headers_in_batch = None
             raise InjectedFailure(f"stopped after the header write of batch {batch_id}")
