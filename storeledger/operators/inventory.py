@@ -125,3 +125,33 @@ def pick_sale_reconciliation(tx: DataFrame, items: DataFrame) -> DataFrame:
         s.alias("sold_units"),
         F.when(p == s, "match").when(p < s, "short_pick").otherwise("over_pick").alias("status"),
     )
+
+
+def inventory_stockout_days(tx: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Days each product was out of stock in each warehouse, up to ``as_of``.
+
+    The end-of-day balance after a movement day holds until the next movement
+    day, so each movement day contributes the days to the next one (or to
+    ``as_of``, default the last movement date of the whole history) when its
+    balance is at or below zero.  One row per (product, warehouse) with a
+    stockout: stockout_days, first_stockout_date and the current balance.
+    """
+    legs = movement_legs(tx)
+    daily = legs.groupBy("product_id", "warehouse_id", "transaction_date").agg(F.sum("qty").alias("net"))
+    end = F.lit(as_of).cast("date") if as_of else F.lit(tx.agg(F.max("transaction_date")).first()[0])
+    w = Window.partitionBy("product_id", "warehouse_id").orderBy("transaction_date")
+    d = daily.select(
+        "product_id",
+        "warehouse_id",
+        "transaction_date",
+        F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("balance"),
+        F.lead("transaction_date").over(w).alias("next_date"),
+    )
+    until = F.least(F.coalesce(F.col("next_date"), F.date_add(end, 1)), F.date_add(end, 1))
+    days = F.when((F.col("balance") <= 0) & (F.col("transaction_date") <= end), F.datediff(until, F.col("transaction_date")))
+    out = d.groupBy("product_id", "warehouse_id").agg(
+        F.coalesce(F.sum(days), F.lit(0)).cast("bigint").alias("stockout_days"),
+        F.min(F.when(F.col("balance") <= 0, F.col("transaction_date"))).alias("first_stockout_date"),
+        F.max_by("balance", "transaction_date").cast("bigint").alias("balance"),
+    )
+    return out.where(F.col("stockout_days") > 0)

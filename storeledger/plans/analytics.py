@@ -145,3 +145,8 @@ def warehouse_transfer_flows(spark: SparkSession, root: str) -> DataFrame:
 def pick_sale_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Units picked for each sale against units sold on its lines."""
     return INV.pick_sale_reconciliation(_t(spark, root, "inventory_transactions"), _t(spark, root, "sale_items_raw"))
+
+
+def inventory_stockout_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days each product was out of stock per warehouse, to the end of the movement history."""
+    return INV.inventory_stockout_days(_t(spark, root, "inventory_transactions"))

@@ -243,3 +243,19 @@ FROM c LEFT JOIN s USING (customer_id)"""
 APPROX_DAILY_UNIQUE_CUSTOMERS_EXACT_SQL = f"""{_M}
 SELECT sale_date AS day_date, count(DISTINCT customer_id) AS approx_customers FROM merged_sales
 WHERE sale_date IS NOT NULL GROUP BY sale_date"""
+
+INVENTORY_STOCKOUT_DAYS_SQL = f"""WITH {_LEGS},
+e AS (SELECT max(transaction_date) AS end_date FROM inventory_transactions),
+d AS (SELECT product_id, warehouse_id, transaction_date, sum(qty) AS net FROM cl GROUP BY 1, 2, 3),
+b AS (SELECT *, sum(net) OVER (PARTITION BY product_id, warehouse_id ORDER BY transaction_date) AS balance,
+             lead(transaction_date) OVER (PARTITION BY product_id, warehouse_id ORDER BY transaction_date) AS next_date
+      FROM d),
+g AS (SELECT product_id, warehouse_id,
+             sum(CASE WHEN balance <= 0 AND transaction_date <= e.end_date
+                      THEN least(coalesce(next_date, e.end_date + 1), e.end_date + 1) - transaction_date END) AS days,
+             min(CASE WHEN balance <= 0 THEN transaction_date END) AS first_stockout_date,
+             arg_max(balance, transaction_date) AS balance
+      FROM b CROSS JOIN e GROUP BY 1, 2)
+SELECT product_id, warehouse_id, CAST(coalesce(days, 0) AS BIGINT) AS stockout_days, first_stockout_date,
+       CAST(balance AS BIGINT) AS balance
+FROM g WHERE coalesce(days, 0) > 0"""

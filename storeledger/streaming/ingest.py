@@ -120,12 +120,12 @@ class SaleEventIngest:
 
         # Sales already accepted by other micro-batches (at a smaller offset).
         n = int(bounds["n"])
-        seen = self._seen_before(firsts, batch_id, n, bounds["lo"], bounds["hi"])
-        accepted = (
-            ranked.where("first_of_sale")
-            .join(seen, "sale_id", "left_anti")
-            .persist()
-        )
+        seen = self._seen_before(firsts, batch_id, n, bounds["lo"], bounds["hi"]).withColumn("_seen", F.lit(True))
+        # seen holds at most the batch's own keys, so it is as small as the micro-batch.
+        flagged = ranked.join(self._keys_join(seen, n), "sale_id", "left").withColumn(
+            "_accepted", F.col("first_of_sale") & F.col("_seen").isNull()
+        ).persist()
+        accepted = flagged.where("_accepted")
 
         headers = accepted.select(
             "event_offset", *E.header_columns(F.col("v"), F.col("sale_ts")), "received_at", "sale_ts"
@@ -142,7 +142,7 @@ class SaleEventIngest:
             *ITEM_OUT
         ).write.mode("overwrite").parquet(self._batch_path("items", batch_id))
 
-        rejected = ranked.join(accepted.select("event_offset"), "event_offset", "left_anti").select(
+        rejected = flagged.where(~F.col("_accepted")).select(
             "event_offset", "received_at", F.lit("duplicate_sale_id").alias("reason"), "payload"
         )
         invalid = decoded.where(F.col("reason").isNotNull()).select("event_offset", "received_at", "reason", "payload")
@@ -169,7 +169,7 @@ class SaleEventIngest:
 
             write_hourly_partials(self, headers, batch_id)
         ranked.unpersist()
-        accepted.unpersist()
+        flagged.unpersist()
 
     def _seen_before(self, firsts: DataFrame, batch_id: int, n: int, lo, hi) -> DataFrame:
         stored = self._stored("headers", batch_id)

@@ -35,7 +35,7 @@ def _is_num(v):
     return (isinstance(v, (int, Decimal)) and not isinstance(v, bool))
 
 
-def reference_reason(value):
+def plain_python_reason(value):
     if value is None or value.strip(WS) == b"":
         return "empty", None
     try:
@@ -70,14 +70,14 @@ def cents(v):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_reasons_and_headers_match_reference_decoder(spark, request, folder):
+def test_reasons_and_headers_match_a_plain_python_decoder(spark, request, folder):
     root = request.getfixturevalue(folder)
     rows = spark.read.parquet(os.path.join(root, "sale_events.parquet")).collect()
     decoded = {r.event_offset: r for r in E.decode_events(spark.read.parquet(os.path.join(root, "sale_events.parquet"))).select("event_offset", "reason").collect()}
     headers = {r.event_offset: r for r in P.event_sale_headers(spark, root).collect()}
     expected_valid = 0
     for r in rows:
-        reason, obj = reference_reason(None if r.value is None else bytes(r.value))
+        reason, obj = plain_python_reason(None if r.value is None else bytes(r.value))
         assert decoded[r.event_offset].reason == reason, (r.event_offset, bytes(r.value)[:200])
         if reason is None:
             expected_valid += 1
