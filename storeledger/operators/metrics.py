@@ -76,14 +76,24 @@ def dated_lines(items: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def metrics_product(items: DataFrame, merged: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product and sale date: units, sales (tax excluded), mean unit price, transactions, revenue per unit."""
-    lines = dated_lines(items.where(F.col("product_id").isNotNull()), merged)
-    per = lines.groupBy("product_id", F.col("sale_date").alias("report_date")).agg(
+    """Per product and sale date: units, sales (tax excluded), mean unit price, transactions, revenue per unit.
+
+    Lines are first summed per (sale, product), so the join to sale dates sees
+    one row per pair and transactions are a plain count of pairs.
+    """
+    per_sale = items.where(F.col("product_id").isNotNull()).groupBy("sale_id", "product_id").agg(
         F.sum(F.col("quantity").cast("long")).alias("units"),
         F.sum("item_total").alias("s"),
         F.sum("unit_price").alias("price_sum"),
         F.count("unit_price").alias("price_n"),
-        F.countDistinct("sale_id").alias("tx"),
+    )
+    lines = dated_lines(per_sale, merged)
+    per = lines.groupBy("product_id", F.col("sale_date").alias("report_date")).agg(
+        F.sum("units").alias("units"),
+        F.sum("s").alias("s"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("price_n").alias("price_n"),
+        F.count(F.lit(1)).alias("tx"),
     )
     attrs = product_attributes(products)
     return per.join(attrs, "product_id", "left").select(
