@@ -209,6 +209,7 @@ def hourly_sales_profile(merged: DataFrame) -> DataFrame:
 
 def department_revenue_vs_plan(merged: DataFrame, departments: DataFrame) -> DataFrame:
     """Yearly sales of every department against its stated annual revenue."""
+    # One value per calendar year.
     years = [r["y"] for r in merged.where(F.col("sale_date").isNotNull()).select(F.year("sale_date").alias("y")).distinct().collect()]
     actual = (
         merged.where(F.col("sale_date").isNotNull())

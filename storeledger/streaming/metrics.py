@@ -41,6 +41,7 @@ def refresh_daily_metrics(ingest, headers: DataFrame, batch_id: int) -> None:
     rows = headers.where(F.col("sale_date").isNotNull()).select(
         "sale_date", "customer_id", "total", F.trunc("sale_date", "month").alias("sale_month"), F.lit(batch_id).alias("batch_id")
     )
+    # At most one value per calendar day.
     touched = [r["sale_date"] for r in rows.select("sale_date").distinct().collect()]
     if not touched:
         return
