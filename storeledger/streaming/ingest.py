@@ -60,6 +60,7 @@ class IngestOptions:
     broadcast_key_limit: int = 2_000_000  # largest micro-batch whose keys are broadcast
     archive_records_per_file: int = 1000
     fail_after_headers_in_batch: int | None = None
+    view_name: str | None = "sales_stream"  # the decoded micro-batch, exposed to SQL while it is processed
     batches_seen: list = field(default_factory=list)
 
 
@@ -101,6 +102,8 @@ class SaleEventIngest:
             if bounds is None or bounds["n"] == 0:
                 return
             self.opt.batches_seen.append(batch_id)
+            if self.opt.view_name:
+                decoded.createOrReplaceTempView(self.opt.view_name)
             self._process(decoded, batch_id, bounds)
         finally:
             decoded.unpersist()

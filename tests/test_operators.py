@@ -220,3 +220,22 @@ def test_write_modes(spark, sf001):
     assert wh.read("departments").count() == 2 * n
     back = wh.write(deps, "departments", mode="overwrite")
     assert back.count() == n and dict(back.dtypes)["profit_margin"] == "decimal(4,2)"
+
+
+def test_landing_scan_skips_and_reports_missing_datasets(spark, sf001, tmp_path):
+    from storeledger.sources.landing import landing_row_counts, scan_landing
+
+    found, missing = scan_landing(spark, sf001, names=("departments", "no_such_dataset"))
+    assert set(found) == {"departments"} and missing == ["no_such_dataset"]
+    counts = {r.dataset: (r.present, r.row_count) for r in landing_row_counts(spark, sf001, names=("departments", "no_such_dataset")).collect()}
+    assert counts == {"departments": (True, found["departments"].count()), "no_such_dataset": (False, None)}
+
+
+def test_micro_batch_is_exposed_as_a_sql_view(spark, sf001):
+    from storeledger.common import new_run_dir, read_table
+    from storeledger.streaming.ingest import IngestOptions, SaleEventIngest
+
+    ingest = SaleEventIngest(spark, new_run_dir(spark, "view-test"), IngestOptions(archive=False))
+    batch = read_table(spark, sf001, "sale_events").where("event_offset < 50")
+    ingest.process_batch(batch, 0)
+    assert spark.sql("SELECT count(*) AS n FROM sales_stream").first().n == 50
