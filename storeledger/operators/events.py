@@ -8,7 +8,7 @@ case-sensitively.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,9 +207,16 @@ def event_items(decoded: DataFrame) -> DataFrame:
 
 
 def first_per_sale(valid: DataFrame) -> DataFrame:
-    """Marks ``first_of_sale``: true for the smallest event_offset of each sale_id."""
-    w = Window.partitionBy("sale_id").orderBy("event_offset")
-    return valid.withColumn("first_of_sale", F.row_number().over(w) == 1)
+    """Marks ``first_of_sale``: true for the smallest event_offset of each sale_id.
+
+    The minimum is a map-side-combined aggregate and is joined back on
+    event_offset, which is unique, so a sale_id reused by many events never
+    lands in one task.
+    """
+    firsts = valid.groupBy("sale_id").agg(F.min("event_offset").alias("event_offset")).select(
+        "event_offset", F.lit(True).alias("first_of_sale")
+    )
+    return valid.join(firsts, "event_offset", "left").withColumn("first_of_sale", F.coalesce("first_of_sale", F.lit(False)))
 
 
 def _strict(v: Column, name: str, kind: str, dtype: str) -> Column:
