@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from storeledger.common import table_exists
+from storeledger.common import run_concurrently, table_exists
 from storeledger.operators import events as E
 
 HEADER_OUT = E.HEADER_COLUMNS
@@ -141,36 +141,41 @@ class SaleEventIngest:
             self.opt.fail_after_headers_in_batch = None
             raise InjectedFailure(f"stopped after the header write of batch {batch_id}")
 
-        E.event_items(accepted.select("event_offset", "topic_partition", "received_at", "payload", "v", "sale_ts", "reason")).select(
-            *ITEM_OUT
-        ).write.mode("overwrite").parquet(self._batch_path("items", batch_id))
-
+        items = E.event_items(
+            accepted.select("event_offset", "topic_partition", "received_at", "payload", "v", "sale_ts", "reason")
+        ).select(*ITEM_OUT)
         rejected = flagged.where(~F.col("_accepted")).select(
             "event_offset", "received_at", F.lit("duplicate_sale_id").alias("reason"), "payload"
         )
         invalid = decoded.where(F.col("reason").isNotNull()).select("event_offset", "received_at", "reason", "payload")
-        invalid.unionByName(rejected).write.mode("overwrite").parquet(self._batch_path("quarantine", batch_id))
 
+        # Everything after the header write depends only on this batch and its headers.
+        writes = {
+            "items": lambda: items.write.mode("overwrite").parquet(self._batch_path("items", batch_id)),
+            "quarantine": lambda: invalid.unionByName(rejected)
+            .write.mode("overwrite")
+            .parquet(self._batch_path("quarantine", batch_id)),
+        }
         if self.opt.archive:
-            (
+            writes["archive"] = lambda: (
                 E.archive_records(decoded)
                 .write.mode("overwrite")
                 .option("maxRecordsPerFile", self.opt.archive_records_per_file)
                 .json(self._batch_path("archive", batch_id))
             )
-
         if self.opt.known_sales is not None:
-            self._unique_log(ranked, accepted, batch_id, n)
+            writes["unique_sales"] = lambda: self._unique_log(ranked, accepted, batch_id, n)
         if self.opt.sales_fact_root:
-            self._merge_into_sales_fact(headers, batch_id, n)
+            writes["sales_fact"] = lambda: self._merge_into_sales_fact(headers, batch_id, n)
         if self.opt.daily_metrics:
             from storeledger.streaming.metrics import refresh_daily_metrics
 
-            refresh_daily_metrics(self, headers, batch_id)
+            writes["metrics_daily"] = lambda: refresh_daily_metrics(self, headers, batch_id)
         if self.opt.hourly_store_sales:
             from storeledger.streaming.metrics import write_hourly_partials
 
-            write_hourly_partials(self, headers, batch_id)
+            writes["hourly"] = lambda: write_hourly_partials(self, headers, batch_id)
+        run_concurrently(writes)
         ranked.unpersist()
         flagged.unpersist()
 

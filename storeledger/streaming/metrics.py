@@ -1,9 +1,9 @@
 """Derived tables kept up to date by the event ingest, one micro-batch at a time.
 
 * Daily metrics: accepted headers are also stored by sale month; after each
-  micro-batch the days it touched are recomputed from their months only and
-  rewritten with dynamic partition overwrite, so other days are untouched
-  and a replay recomputes the same rows.
+  micro-batch the months it touched are recomputed from those months only
+  and rewritten with dynamic partition overwrite, so other months are
+  untouched and a replay recomputes the same rows.
 * Hourly store sales: each micro-batch writes additive partial sums per
   (store, clock hour) for sales that arrived at most two hours after their
   sale time, and counts the dropped ones per hour.  The table is the sum of
@@ -41,23 +41,27 @@ def refresh_daily_metrics(ingest, headers: DataFrame, batch_id: int) -> None:
     rows = headers.where(F.col("sale_date").isNotNull()).select(
         "sale_date", "customer_id", "total", F.trunc("sale_date", "month").alias("sale_month"), F.lit(batch_id).alias("batch_id")
     )
-    # At most one value per calendar day.
-    touched = [r["sale_date"] for r in rows.select("sale_date").distinct().collect()]
-    if not touched:
+    # At most one value per calendar month.
+    months = sorted(r["sale_month"] for r in rows.select("sale_month").distinct().collect())
+    if not months:
         return
     (
-        rows.write.mode("overwrite")
+        rows.repartition("sale_month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sale_month", "batch_id")
         .parquet(src)
     )
-    months = sorted({d.replace(day=1) for d in touched})
-    current = ingest.spark.read.parquet(src).where(F.col("sale_month").isin(months) & F.col("sale_date").isin(touched))
+    # Recompute every day of the touched months from those months' sales only, and
+    # replace just those months of the metrics table.
+    current = ingest.spark.read.parquet(src).where(F.col("sale_month").isin(months))
     (
         daily_summary(current)
+        .withColumn("day_month", F.trunc("day_date", "month"))
+        .repartition("day_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day_date")
+        .partitionBy("day_month")
         .parquet(ingest.path("metrics_daily"))
     )
 
