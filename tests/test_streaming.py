@@ -93,3 +93,29 @@ def test_stream_daily_metrics_equal_batch_summary(spark, sf001):
     streamed = P.stream_metrics_daily(spark, sf001)
     batch = daily_summary(P.accepted_headers(P.decoded_events(spark, sf001)))
     assert same_rows(streamed, batch)
+
+
+def test_watermark_dedup_keeps_one_header_per_sale(spark, sf001):
+    from storeledger.streaming.dedup import unique_sales_within_watermark
+
+    work = new_run_dir(spark, "watermark-test")
+    stage_topic_files(spark, read_table(spark, sf001, "sale_events"), f"{work}/topic", 3)
+    q = (
+        unique_sales_within_watermark(topic_file_stream(spark, f"{work}/topic"), "3 days")
+        .writeStream.format("memory")
+        .queryName("unique_within_watermark")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    out = spark.table("unique_within_watermark")
+    # A sale kept twice must have copies that arrived more than the delay apart.
+    repeats = out.groupBy("sale_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.timestamp_diff("SECOND", F.min("received_at"), F.max("received_at")).alias("spread"),
+    )
+    assert repeats.where((F.col("n") > 1) & (F.col("spread") <= 3 * 86400)).count() == 0
+    valid_ids = P.event_sale_headers(spark, sf001).select("sale_id").distinct()
+    assert out.select("sale_id").distinct().count() <= valid_ids.count()
+    assert out.join(valid_ids, "sale_id", "left_anti").count() == 0
