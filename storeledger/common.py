@@ -21,17 +21,23 @@ LANDING_TABLES = (
 )
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job state.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run) is a private folder created and registered.
+    none (a local run) is a private folder created, registered as the
+    checkpoint directory and reused for the rest of the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="storeledger-")
-        spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(sc)) or sc.getCheckpointDir()
+    if not root:
+        key = id(sc)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="storeledger-")
+        root = _LOCAL_ROOTS[key]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

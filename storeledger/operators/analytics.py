@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeledger.common import bounded_broadcast
+from storeledger.common import bounded_broadcast, cut_lineage
 from storeledger.functions.money import ratio_half_up
 from storeledger.operators.metrics import dated_lines
 from storeledger.operators.ordering import count_strictly_below
@@ -57,6 +57,8 @@ def customer_purchase_summary(merged: DataFrame, customers: DataFrame, as_of: st
         "last_purchase",
         F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase")).cast("int").alias("recency_days"),
     )
+    # One row per customer, checkpointed so the three ranks do not each redo the merge.
+    s = cut_lineage(s)
     buyers = s.where(F.col("purchases") > 0)
     n = buyers.count()
     if n == 0:
