@@ -211,13 +211,15 @@ def hourly_sales_profile(merged: DataFrame) -> DataFrame:
 
 def department_revenue_vs_plan(merged: DataFrame, departments: DataFrame) -> DataFrame:
     """Yearly sales of every department against its stated annual revenue."""
-    # One value per calendar year.
-    years = [r["y"] for r in merged.where(F.col("sale_date").isNotNull()).select(F.year("sale_date").alias("y")).distinct().collect()]
-    actual = (
+    # One row per department and year, kept so the years need no second pass over sales.
+    actual = cut_lineage(
         merged.where(F.col("sale_date").isNotNull())
         .groupBy("dept_id", F.year("sale_date").alias("year"))
-        .agg(F.sum("total").alias("actual"))
+        .agg(F.sum("total").alias("actual"), F.count(F.lit(1)).alias("_n"))
     )
+    # One value per calendar year.
+    years = [r["year"] for r in actual.select("year").distinct().collect()]
+    actual = actual.drop("_n")
     grid = departments.select("dept_id", "annual_revenue").dropDuplicates(["dept_id"]).withColumn(
         "year", F.explode(F.array(*[F.lit(int(y)) for y in sorted(years)]) if years else F.array().cast("array<int>"))
     )
@@ -433,7 +435,7 @@ def daily_sales_forecast(merged: DataFrame, horizon: int = 28, weeks: int = 8) -
     per calendar day), so the whole computation is a few windows over them.
     """
     sales = merged.where(F.col("sale_date").isNotNull() & F.col("dept_id").isNotNull())
-    daily = sales.groupBy("dept_id", "sale_date").agg(F.sum("total").alias("s"))
+    daily = cut_lineage(sales.groupBy("dept_id", "sale_date").agg(F.sum("total").alias("s")))
     last = daily.agg(F.max("sale_date").alias("d")).first()["d"]
     if last is None:
         return merged.sparkSession.createDataFrame(
