@@ -239,3 +239,21 @@ def test_micro_batch_is_exposed_as_a_sql_view(spark, sf001):
     batch = read_table(spark, sf001, "sale_events").where("event_offset < 50")
     ingest.process_batch(batch, 0)
     assert spark.sql("SELECT count(*) AS n FROM sales_stream").first().n == 50
+
+
+def test_partitioned_fact_reads_one_month_by_partition_pruning(spark, sf001):
+    from storeledger.plans.sales import merged_sales
+    from storeledger.plans.warehouse import sales_fact_partitioned_write
+    from storeledger.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark)
+    stored = sales_fact_partitioned_write(spark, sf001, wh)
+    month = dt.date(2023, 5, 1)
+    one = stored.where(F.col("sale_month") == F.lit(month))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_month" in plan
+    expected = merged_sales(spark, sf001).where(F.trunc("sale_date", "month") == F.lit(month))
+    assert one.drop("sale_month").exceptAll(expected).count() == 0
+    assert expected.exceptAll(one.drop("sale_month")).count() == 0
+    undated = stored.where(F.col("sale_month").isNull()).count()
+    assert undated == merged_sales(spark, sf001).where(F.col("sale_date").isNull()).count()
