@@ -119,3 +119,25 @@ def test_watermark_dedup_keeps_one_header_per_sale(spark, sf001):
     valid_ids = P.event_sale_headers(spark, sf001).select("sale_id").distinct()
     assert out.select("sale_id").distinct().count() <= valid_ids.count()
     assert out.join(valid_ids, "sale_id", "left_anti").count() == 0
+
+
+def test_drain_stops_on_request_and_on_idle(spark, sf001):
+    import threading
+
+    from storeledger.streaming.drain import run_until_idle
+
+    work = new_run_dir(spark, "drain-test")
+    stage_topic_files(spark, read_table(spark, sf001, "sale_events"), f"{work}/topic", 2)
+    ingest = SaleEventIngest(spark, f"{work}/out", IngestOptions(archive=False))
+    stop = threading.Event()
+    stop.set()
+    q = ingest.start(topic_file_stream(spark, f"{work}/topic"), f"{work}/ck", available_now=False, processing_time="1 second")
+    assert run_until_idle(q, idle_seconds=60, stop_event=stop).reason == "requested"
+    assert not q.isActive
+
+    resumed = SaleEventIngest(spark, f"{work}/out", IngestOptions(archive=False))
+    q2 = resumed.start(topic_file_stream(spark, f"{work}/topic"), f"{work}/ck", available_now=False, processing_time="1 second")
+    res = run_until_idle(q2, idle_seconds=3)
+    assert res.reason == "idle"
+    headers = resumed.read("headers").select(*E.HEADER_COLUMNS)
+    assert same_rows(headers, P.accepted_headers(P.decoded_events(spark, sf001)).select(*E.HEADER_COLUMNS))
