@@ -119,3 +119,25 @@ def test_exact_half_up_ratio_on_large_counts(spark):
     df = spark.createDataFrame([(Dm("0.05"), 10), (Dm("-0.05"), 10), (Dm("1000000.01"), 20000002)], "s decimal(20,2), n bigint")
     got = [r[0] for r in df.select(ratio_half_up("s", "n", 2, 10)).collect()]
     assert got == [Dm("0.01"), Dm("-0.01"), Dm("0.05")]
+
+
+def test_ratio_matches_decimal_half_up_on_random_values(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    from storeledger.functions.money import ratio_half_up
+
+    rng = random.Random(11)
+    rows = []
+    for _ in range(2000):
+        cents = rng.choice([rng.randint(-10**9, 10**9), rng.randint(-500, 500), rng.randint(0, 10**12)])
+        n = rng.choice([rng.randint(1, 9), rng.randint(1, 10**7), 0])
+        rows.append((Dm(cents) / 100, n))
+    df = spark.createDataFrame(rows, "s decimal(20,2), n bigint")
+    got = [tuple(r) for r in df.select("s", "n", ratio_half_up("s", "n", 2, 18).alias("a"), ratio_half_up("s", F.col("n").cast("decimal(20,2)"), 4, 18, 2, 2, times=100).alias("p")).collect()]
+    for s, n, a, p in got:
+        if n == 0:
+            assert a is None and p is None
+            continue
+        assert a == (s / Dm(n)).quantize(Dm("0.01"), rounding=ROUND_HALF_UP)
+        assert p == (s * 100 / Dm(n)).quantize(Dm("0.0001"), rounding=ROUND_HALF_UP)
