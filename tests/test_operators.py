@@ -257,3 +257,27 @@ def test_partitioned_fact_reads_one_month_by_partition_pruning(spark, sf001):
     assert expected.exceptAll(one.drop("sale_month")).count() == 0
     undated = stored.where(F.col("sale_month").isNull()).count()
     assert undated == merged_sales(spark, sf001).where(F.col("sale_date").isNull()).count()
+
+
+def test_pair_cooccurrence_pruned_path_matches_brute_force(spark):
+    from collections import Counter
+    from itertools import combinations
+
+    from storeledger.operators.analytics import product_pair_cooccurrence
+
+    rng = random.Random(7)
+    popular = [f"A{i:02d}" for i in range(70)]
+    rare = [f"Z{i:03d}" for i in range(300)]
+    rows = []
+    for b in range(400):
+        basket = set(rng.sample(popular, 12)) | set(rng.sample(rare, 2))
+        rows += [(f"S{b}", p, 1) for p in basket] + [(f"S{b}", None, 1)]
+    items = spark.createDataFrame(rows, "sale_id string, product_id string, quantity int")
+    got = [(r.product_a, r.product_b, r.pair_count) for r in product_pair_cooccurrence(items, top=50).collect()]
+    baskets = {}
+    for s, p, _ in rows:
+        if p is not None:
+            baskets.setdefault(s, set()).add(p)
+    pairs = Counter(pair for b in baskets.values() for pair in combinations(sorted(b), 2))
+    expected = sorted(pairs.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:50]
+    assert sorted(got, key=lambda t: (-t[2], t[0], t[1])) == [(a, b, c) for (a, b), c in expected]
