@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,23 +20,17 @@ LANDING_TABLES = (
 )
 
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job state.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run) is a private folder created, registered as the
-    checkpoint directory and reused for the rest of the session.
+    It is the session's ``spark.checkpoint.dir`` or the checkpoint directory
+    already set on its context; a session with neither gets a folder under
+    ``spark.sql.warehouse.dir``, which every executor can reach as well.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(sc)) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        key = id(sc)
-        if key not in _LOCAL_ROOTS:
-            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="storeledger-")
-        root = _LOCAL_ROOTS[key]
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_job_state"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
