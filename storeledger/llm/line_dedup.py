@@ -76,7 +76,9 @@ class LineRuns:
     def common_lines(self, min_docs: int) -> DataFrame:
         """``h1, h2, keeper`` of lines found in at least ``min_docs`` documents."""
         common = self._read(self.counts).groupBy(*HASH).agg(F.sum("n_docs").alias("n")).where(F.col("n") >= min_docs)
-        return self._read([run for level in self.levels for run in level]).join(common.select(*HASH), HASH)
+        runs = self._read([run for level in self.levels for run in level])
+        # Written, so that a later join meets a plain table and can split the lines that very many documents hold.
+        return self._read([self._write(runs.join(common.select(*HASH), HASH))])
 
 
 def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
