@@ -66,7 +66,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def null_safe_key(*cols: str | Column) -> Column:
     """Key parts joined by '|', a null part written as empty."""
-    return F.concat_ws("|", *[F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")) for c in cols])
+    return F.concat_ws("|", *[F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols])
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -7,7 +7,6 @@ before any shuffle or join sees it.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,7 +64,8 @@ def customer_purchase_summary(merged: DataFrame, customers: DataFrame, as_of: st
         return s.select("*", *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
 
     def score(worse: str) -> Column:
-        return F.least(F.call_function("div", F.lit(5) * F.col(worse), F.lit(n)) + 1, F.lit(5)).cast("int")
+        fifth = F.least(F.call_function("div", F.lit(5) * F.col(worse), F.lit(n)) + 1, F.lit(5))
+        return F.when(F.col(worse).isNotNull(), fifth).cast("int")
 
     b = count_strictly_below(buyers, "last_purchase", "_r", "_rt")
     b = count_strictly_below(b, "purchases", "_f", "_ft")
@@ -364,7 +364,7 @@ def product_pair_cooccurrence(items: DataFrame, top: int = 1000, seed_items: int
     item_counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("c")).persist()
 
     def pairs_among(candidates: DataFrame) -> DataFrame:
-        b = baskets.join(F.broadcast(candidates.select("product_id")), "product_id", "left_semi") if candidates is not None else baskets
+        b = baskets.join(candidates.select("product_id"), "product_id", "left_semi")
         a = b.select("sale_id", F.col("product_id").alias("product_a"))
         c = b.select("sale_id", F.col("product_id").alias("product_b"))
         return a.join(c, "sale_id").where(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
@@ -376,9 +376,7 @@ def product_pair_cooccurrence(items: DataFrame, top: int = 1000, seed_items: int
         F.count(F.lit(1)).alias("k"), F.min("pair_count").alias("m")
     ).first()
     bound = int(seed_pairs["m"]) if seed_pairs["k"] >= top else 1
-    candidates = item_counts.where(F.col("c") >= bound)
-    n_candidates = candidates.count()
-    pairs = pairs_among(candidates if n_candidates <= 1_000_000 else None) if bound > 1 else pairs_among(None)
+    pairs = pairs_among(item_counts.where(F.col("c") >= bound))
     ranked = pairs.orderBy(F.col("pair_count").desc(), "product_a", "product_b").limit(top)
     ca = item_counts.select(F.col("product_id").alias("product_a"), F.col("c").alias("ca"))
     cb = item_counts.select(F.col("product_id").alias("product_b"), F.col("c").alias("cb"))
@@ -388,7 +386,7 @@ def product_pair_cooccurrence(items: DataFrame, top: int = 1000, seed_items: int
         "product_b",
         F.col("pair_count").cast("bigint"),
         (F.col("pair_count") / F.lit(float(n_baskets))).alias("support"),
-        (F.col("pair_count") * F.lit(float(n_baskets)) / (F.col("ca") * F.col("cb"))).alias("lift"),
+        (F.col("pair_count") * F.lit(float(n_baskets)) / (F.col("ca").cast("double") * F.col("cb"))).alias("lift"),
     )
 
 
@@ -426,27 +424,27 @@ def approx_basket_total_quantiles(merged: DataFrame, accuracy: int = 10000) -> D
 
 
 # -- forecasting -----------------------------------------------------------
-def daily_sales_forecast(merged: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
+def daily_sales_forecast(merged: DataFrame, horizon: int = 28, half_life_weeks: float = 8.0) -> DataFrame:
     """Each department's daily sales for the ``horizon`` days after the last sale date.
 
-    Seasonal-naive by weekday: the forecast for a day is the mean of the same
-    weekday's sales over the last ``weeks`` weeks of history (days without
-    sales count as zero).  Per-department daily series are small (one row
+    The forecast for a day is the weighted mean of the same weekday's sales over
+    the whole history, in which days without sales count as zero and a day's
+    weight halves with every ``half_life_weeks`` weeks of age.  Per-department daily series are small (one row
     per calendar day), so the whole computation is a few windows over them.
     """
     sales = merged.where(F.col("sale_date").isNotNull() & F.col("dept_id").isNotNull())
     daily = cut_lineage(sales.groupBy("dept_id", "sale_date").agg(F.sum("total").alias("s")))
-    last = daily.agg(F.max("sale_date").alias("d")).first()["d"]
+    first, last = daily.agg(F.min("sale_date"), F.max("sale_date")).first()
     if last is None:
         return merged.sparkSession.createDataFrame(
             [], "dept_id int, forecast_date date, horizon_day int, forecast_sales decimal(16,2), history_days int"
         )
-    start = last - dt.timedelta(days=7 * weeks - 1)
     depts = daily.select("dept_id").distinct()
-    window_days = depts.withColumn("sale_date", F.explode(F.sequence(F.lit(start), F.lit(last))))
+    window_days = depts.withColumn("sale_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
     hist = window_days.join(daily, ["dept_id", "sale_date"], "left").withColumn("s", F.coalesce("s", F.lit(0)))
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last), F.col("sale_date")) / F.lit(7.0 * half_life_weeks))
     profile = hist.groupBy("dept_id", F.weekday("sale_date").alias("wd")).agg(
-        F.avg("s").alias("avg_s"), F.count(F.lit(1)).alias("history_days")
+        (F.sum(F.col("s").cast("double") * weight) / F.sum(weight)).alias("avg_s"), F.count(F.lit(1)).alias("history_days")
     )
     future = depts.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
         "forecast_date", F.date_add(F.lit(last), F.col("h"))

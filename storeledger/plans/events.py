@@ -16,6 +16,7 @@ from storeledger.operators import events as E
 from storeledger.operators.sessions import sessionize
 from storeledger.plans.sales import merged_sales
 from storeledger.sources.topic import stage_topic_files, topic_file_stream
+from storeledger.streaming.drain import DEFAULT_IDLE_SECONDS, run_until_idle
 from storeledger.streaming.ingest import InjectedFailure, IngestOptions, SaleEventIngest
 from storeledger.streaming.metrics import read_hourly_store_sales
 
@@ -146,15 +147,11 @@ def stream_event_archive(spark: SparkSession, root: str) -> DataFrame:
     return run_topic_ingest(spark, root).read_archive()
 
 
-def stream_drain_on_idle(spark: SparkSession, root: str, idle_seconds: float = 10.0) -> DataFrame:
+def stream_drain_on_idle(spark: SparkSession, root: str, idle_seconds: float = DEFAULT_IDLE_SECONDS) -> DataFrame:
     """Consume the topic with a processing-time trigger until it is quiet for ``idle_seconds``, then stop.
 
-    The snapshot is finite, so a short quiet period shows it is exhausted;
-    live runs use the 120-second default of ``run_until_idle``.  Returns one
-    row: why it stopped, micro-batches and input rows seen, and headers stored.
+    Returns one row: why it stopped, micro-batches and input rows seen, and headers stored.
     """
-    from storeledger.streaming.drain import run_until_idle
-
     work = new_run_dir(spark, "drain")
     stage_topic_files(spark, read_table(spark, root, "sale_events"), f"{work}/topic", DEFAULT_MICRO_BATCHES)
     ingest = SaleEventIngest(spark, f"{work}/out", IngestOptions(archive=False))

@@ -15,7 +15,7 @@ j AS (SELECT m.sale_id, m.subtotal, m.total, b.ls, b.n,
       FROM merged_sales m LEFT JOIN b USING (sale_id)),
 s AS (SELECT *, CASE WHEN n IS NULL THEN 'no_lines'
                      WHEN subtotal IS NULL OR subtotal <> ls THEN 'subtotal_mismatch'
-                     WHEN total IS NULL OR total <> lt THEN 'total_mismatch' END AS status FROM j)
+                     WHEN total IS NULL OR tax IS NULL OR total <> lt THEN 'total_mismatch' END AS status FROM j)
 SELECT sale_id, status, CAST(subtotal AS DECIMAL(14,2)) AS stated_subtotal, CAST(ls AS DECIMAL(14,2)) AS line_subtotal,
        CAST(subtotal - ls AS DECIMAL(14,2)) AS subtotal_diff
 FROM s WHERE status IS NOT NULL"""

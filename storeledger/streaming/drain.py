@@ -53,10 +53,10 @@ def run_until_idle(
             bid = _field(p, "batchId")
             if bid is None or bid in seen:
                 continue
-            seen.add(bid)
             n = int(_field(p, "numInputRows") or 0)
-            rows += n
-            if n > 0:
+            if n > 0:  # an idle report carries the id of the batch to come
+                seen.add(bid)
+                rows += n
                 last_input = time.monotonic()
         if _field(query.status, "isTriggerActive"):
             last_input = time.monotonic()
