@@ -10,7 +10,7 @@ FROM sale_items_raw WHERE sale_id NOT IN (SELECT sale_id FROM sales_raw) GROUP B
 SALE_TOTAL_RECONCILIATION_SQL = f"""WITH {MERGED_SALES_CTES},
 b AS (SELECT sale_id, CAST(coalesce(sum(item_total), 0) AS DECIMAL(14,2)) AS ls, count(*) AS n FROM sale_items_raw
       GROUP BY sale_id),
-j AS (SELECT m.sale_id, m.subtotal, m.total, b.ls, b.n,
+j AS (SELECT m.sale_id, m.subtotal, m.total, m.tax, b.ls, b.n,
              CAST(b.ls + round(b.ls * 0.0825, 2) AS DECIMAL(14,2)) AS lt
       FROM merged_sales m LEFT JOIN b USING (sale_id)),
 s AS (SELECT *, CASE WHEN n IS NULL THEN 'no_lines'
