@@ -177,9 +177,9 @@ def header_columns(v: Column, sale_ts: Column) -> list[Column]:
 
 
 def event_headers(decoded: DataFrame) -> DataFrame:
-    """One header row per valid event, keyed by event_offset; the items list is dropped."""
+    """One header row per valid event, keyed by event_offset and topic_partition; the items list is dropped."""
     return valid_events(decoded).select(
-        "event_offset", *header_columns(F.col("v"), F.col("sale_ts")), "received_at", "sale_ts"
+        "event_offset", "topic_partition", *header_columns(F.col("v"), F.col("sale_ts")), "received_at", "sale_ts"
     )
 
 
@@ -207,16 +207,17 @@ def event_items(decoded: DataFrame) -> DataFrame:
 
 
 def first_per_sale(valid: DataFrame) -> DataFrame:
-    """Marks ``first_of_sale``: true for the smallest event_offset of each sale_id.
+    """Marks ``first_of_sale``: true for the smallest event_offset of each sale_id,
+    in the smallest topic_partition where several partitions share that offset.
 
-    The minimum is a map-side-combined aggregate and is joined back on
-    event_offset, which is unique, so a sale_id reused by many events never
-    lands in one task.
+    The minimum is a map-side-combined aggregate and is joined back on offset
+    and partition, which together name one event, so a sale_id reused by many
+    events never lands in one task.
     """
-    firsts = valid.groupBy("sale_id").agg(F.min("event_offset").alias("event_offset")).select(
-        "event_offset", F.lit(True).alias("first_of_sale")
-    )
-    return valid.join(firsts, "event_offset", "left").withColumn("first_of_sale", F.coalesce("first_of_sale", F.lit(False)))
+    event = F.struct("event_offset", "topic_partition")
+    firsts = valid.groupBy("sale_id").agg(F.min(event).alias("_event")).select("_event", F.lit(True).alias("first_of_sale"))
+    marked = valid.withColumn("_event", event).join(firsts, "_event", "left").drop("_event")
+    return marked.withColumn("first_of_sale", F.coalesce("first_of_sale", F.lit(False)))
 
 
 def _strict(v: Column, name: str, kind: str, dtype: str) -> Column:

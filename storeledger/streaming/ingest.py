@@ -1,31 +1,36 @@
 """Sale-event ingest: one ``foreachBatch`` fan-out per micro-batch.
 
 Each micro-batch is decoded once and persisted, then written to folders
-named by its batch id under the output root:
+``<table>/stream_id=S/batch_id=N`` under the output root, where S is the id
+that the streaming query keeps in its checkpoint:
 
-* ``headers/batch_id=N``: one header per newly accepted sale,
-* ``items/batch_id=N``: the line items of those sales,
-* ``quarantine/batch_id=N``: every event that is not applied, with a reason,
-* ``archive/batch_id=N``: every parsed event as JSON, items still nested,
+* ``headers``: one header per newly accepted sale,
+* ``items``: the line items of those sales,
+* ``quarantine``: every event that is not applied, with a reason,
+* ``archive``: every parsed event as JSON, items still nested,
 
 plus optional derived tables (unique-sale log, insert-only sales fact
 merge, daily metrics, hourly store sales).  Every write overwrites only its
 own batch folder, so a micro-batch replayed after a failure or restart
-replaces what it wrote before and changes nothing else.  Offsets live in the
+replaces what it wrote before and changes nothing else, and several streams
+can share one output.  Offsets live in the
 streaming checkpoint; the query is at-least-once and the sinks make it
 effectively exactly-once.
 
-A sale is accepted from its event with the smallest offset.  Stored keys of
-earlier batches are looked up with a broadcast semi-join of the micro-batch's
+A sale is accepted from its event with the smallest offset, unless it is
+stored already, by an earlier micro-batch, another stream or a batch load.
+Stored keys are looked up with a broadcast semi-join of the micro-batch's
 keys, restricted to the batch's key range so that Parquet statistics skip
 files of unrelated ranges.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,8 +44,8 @@ ITEM_OUT = E.ITEM_COLUMNS
 # Stored tables are read with declared schemas, so no footer is read to infer them.
 STORED_SCHEMAS = {
     "headers": T.StructType(
-        [T.StructField("sale_id", T.StringType()), T.StructField("event_offset", T.LongType()),
-         T.StructField("batch_id", T.IntegerType())]
+        [T.StructField("sale_id", T.StringType()), T.StructField("stream_id", T.StringType()),
+         T.StructField("batch_id", T.LongType())]
     ),
 }
 
@@ -49,16 +54,36 @@ class InjectedFailure(RuntimeError):
     """Raised on purpose between two writes of a micro-batch (failure drills)."""
 
 
+@dataclass(frozen=True)
+class MicroBatch:
+    """One micro-batch of one stream; batch ids start at 0 in every stream."""
+
+    stream_id: str
+    batch_id: int
+
+    @property
+    def folder(self) -> str:
+        return f"stream_id={self.stream_id}/batch_id={self.batch_id}"
+
+    @property
+    def load_id(self) -> str:
+        return f"stream-{self.stream_id}-{self.batch_id:09d}"
+
+    def holds_row(self) -> Column:
+        """True for stored rows that this micro-batch wrote."""
+        return (F.col("stream_id") == self.stream_id) & (F.col("batch_id") == self.batch_id)
+
+
 @dataclass
 class IngestOptions:
     archive: bool = True
-    known_sales: DataFrame | None = None  # keys already stored by batch loads (unique-sale log)
+    known_sales: DataFrame | None = None  # sales stored by batch loads: their events are quarantined
     sales_fact_root: str | None = None  # insert-only merge into this sales fact table
     daily_metrics: bool = False
     hourly_store_sales: bool = False
     late_after_seconds: int = 2 * 3600
     broadcast_key_limit: int = 2_000_000  # largest micro-batch whose keys are broadcast
-    archive_records_per_file: int = 1000
+    archive_file_bytes: int = 128 * 1024 * 1024
     fail_after_headers_in_batch: int | None = None
     view_name: str | None = "sales_stream"  # the decoded micro-batch, exposed to SQL while it is processed
     batches_seen: list = field(default_factory=list)
@@ -75,36 +100,42 @@ class SaleEventIngest:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _batch_path(self, table: str, batch_id: int) -> str:
-        return f"{self.path(table)}/batch_id={batch_id}"
+    def batch_path(self, table: str, mb: MicroBatch) -> str:
+        return f"{self.path(table)}/{mb.folder}"
 
-    def _stored(self, table: str, batch_id: int) -> DataFrame | None:
+    def _stored(self, table: str, mb: MicroBatch) -> DataFrame | None:
         p = self.path(table)
         if not table_exists(self.spark, p):
             return None
         schema = STORED_SCHEMAS.get(table)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(p).where(F.col("batch_id") != batch_id)
+        return reader.parquet(p).where(~mb.holds_row())
 
     def read(self, table: str) -> DataFrame:
         df = self.spark.read.parquet(self.path(table))
-        return df.drop("batch_id")
+        return df.drop("stream_id", "batch_id")
 
     def read_archive(self) -> DataFrame:
         return self.spark.read.schema(E.ARCHIVE_SCHEMA).json(self.path("archive")).select(*E.ARCHIVE_SCHEMA.names)
 
     # -- one micro-batch -------------------------------------------------
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def process_batch(self, batch: DataFrame, batch_id: int, stream_id: str = "direct") -> None:
+        """Apply one micro-batch; calling it again with the same ids replaces what it wrote."""
         decoded = E.decode_events(batch).persist()
         try:
             sid = F.when(F.col("reason").isNull(), F.try_variant_get("v", "$.sale_id", "string"))
-            bounds = decoded.agg(F.count(F.lit(1)).alias("n"), F.min(sid).alias("lo"), F.max(sid).alias("hi")).first()
+            bounds = decoded.agg(
+                F.count(F.lit(1)).alias("n"),
+                F.min(sid).alias("lo"),
+                F.max(sid).alias("hi"),
+                F.sum(F.octet_length("payload")).alias("payload_bytes"),
+            ).first()
             if bounds is None or bounds["n"] == 0:
                 return
             self.opt.batches_seen.append(batch_id)
             if self.opt.view_name:
                 decoded.createOrReplaceTempView(self.opt.view_name)
-            self._process(decoded, batch_id, bounds)
+            self._process(decoded, MicroBatch(stream_id, batch_id), bounds)
         finally:
             decoded.unpersist()
 
@@ -116,14 +147,13 @@ class SaleEventIngest:
         """
         return F.broadcast(keys) if n <= self.opt.broadcast_key_limit else keys
 
-    def _process(self, decoded: DataFrame, batch_id: int, bounds) -> None:
+    def _process(self, decoded: DataFrame, mb: MicroBatch, bounds) -> None:
         valid = E.valid_events(decoded).withColumn("sale_id", F.try_variant_get("v", "$.sale_id", "string"))
         ranked = E.first_per_sale(valid).persist()
-        firsts = ranked.where("first_of_sale").select("sale_id", "event_offset")
+        firsts = ranked.where("first_of_sale").select("sale_id")
 
-        # Sales already accepted by other micro-batches (at a smaller offset).
         n = int(bounds["n"])
-        seen = self._seen_before(firsts, batch_id, n, bounds["lo"], bounds["hi"]).withColumn("_seen", F.lit(True))
+        seen = self._stored_sales(firsts, mb, n, bounds["lo"], bounds["hi"]).withColumn("_seen", F.lit(True))
         # seen holds at most the batch's own keys, so it is as small as the micro-batch.
         flagged = ranked.join(self._keys_join(seen, n), "sale_id", "left").withColumn(
             "_accepted", F.col("first_of_sale") & F.col("_seen").isNull()
@@ -131,78 +161,75 @@ class SaleEventIngest:
         accepted = flagged.where("_accepted")
 
         headers = accepted.select(
-            "event_offset", *E.header_columns(F.col("v"), F.col("sale_ts")), "received_at", "sale_ts"
+            "event_offset", "topic_partition", *E.header_columns(F.col("v"), F.col("sale_ts")), "received_at", "sale_ts"
         )
         # Sorted by sale_id so that file statistics let later key-range lookups skip this batch.
-        headers.select(*HEADER_OUT, "event_offset", "received_at").sortWithinPartitions("sale_id").write.mode(
+        headers.select(*HEADER_OUT, "event_offset", "topic_partition", "received_at").sortWithinPartitions("sale_id").write.mode(
             "overwrite"
-        ).parquet(self._batch_path("headers", batch_id))
-        if self.opt.fail_after_headers_in_batch == batch_id:
+        ).parquet(self.batch_path("headers", mb))
+        if self.opt.fail_after_headers_in_batch == mb.batch_id:
             self.opt.fail_after_headers_in_batch = None
-            raise InjectedFailure(f"stopped after the header write of batch {batch_id}")
+            raise InjectedFailure(f"stopped after the header write of batch {mb.batch_id}")
 
         items = E.event_items(
             accepted.select("event_offset", "topic_partition", "received_at", "payload", "v", "sale_ts", "reason")
         ).select(*ITEM_OUT)
         rejected = flagged.where(~F.col("_accepted")).select(
-            "event_offset", "received_at", F.lit("duplicate_sale_id").alias("reason"), "payload"
+            "event_offset", "topic_partition", "received_at", F.lit("duplicate_sale_id").alias("reason"), "payload"
         )
-        invalid = decoded.where(F.col("reason").isNotNull()).select("event_offset", "received_at", "reason", "payload")
+        invalid = decoded.where(F.col("reason").isNotNull()).select(*rejected.columns)
 
         # Everything after the header write depends only on this batch and its headers.
         writes = {
-            "items": lambda: items.write.mode("overwrite").parquet(self._batch_path("items", batch_id)),
+            "items": lambda: items.write.mode("overwrite").parquet(self.batch_path("items", mb)),
             "quarantine": lambda: invalid.unionByName(rejected)
             .write.mode("overwrite")
-            .parquet(self._batch_path("quarantine", batch_id)),
+            .parquet(self.batch_path("quarantine", mb)),
         }
         if self.opt.archive:
+            files = 1 + int(bounds["payload_bytes"] or 0) // self.opt.archive_file_bytes
             writes["archive"] = lambda: (
                 E.archive_records(decoded)
+                .coalesce(files)
                 .write.mode("overwrite")
-                .option("maxRecordsPerFile", self.opt.archive_records_per_file)
-                .json(self._batch_path("archive", batch_id))
+                .option("maxRecordsPerFile", -(-n // files))
+                .json(self.batch_path("archive", mb))
             )
         if self.opt.known_sales is not None:
-            writes["unique_sales"] = lambda: self._unique_log(ranked, accepted, batch_id, n)
+            writes["unique_sales"] = lambda: (
+                flagged.select("event_offset", "topic_partition", "sale_id", F.col("_accepted").alias("accepted"))
+                .write.mode("overwrite")
+                .parquet(self.batch_path("unique_sales", mb))
+            )
         if self.opt.sales_fact_root:
-            writes["sales_fact"] = lambda: self._merge_into_sales_fact(headers, batch_id, n)
+            writes["sales_fact"] = lambda: self._merge_into_sales_fact(headers, mb, n)
         if self.opt.daily_metrics:
             from storeledger.streaming.metrics import refresh_daily_metrics
 
-            writes["metrics_daily"] = lambda: refresh_daily_metrics(self, headers, batch_id)
+            writes["metrics_daily"] = lambda: refresh_daily_metrics(self, headers, mb)
         if self.opt.hourly_store_sales:
             from storeledger.streaming.metrics import write_hourly_partials
 
-            writes["hourly"] = lambda: write_hourly_partials(self, headers, batch_id)
+            writes["hourly"] = lambda: write_hourly_partials(self, headers, mb)
         run_concurrently(writes)
         ranked.unpersist()
         flagged.unpersist()
 
-    def _seen_before(self, firsts: DataFrame, batch_id: int, n: int, lo, hi) -> DataFrame:
-        stored = self._stored("headers", batch_id)
-        if stored is None or lo is None:
+    def _stored_sales(self, firsts: DataFrame, mb: MicroBatch, n: int, lo, hi) -> DataFrame:
+        """Which of the micro-batch's sales are stored: by other micro-batches or by batch loads."""
+        stored = [d.select("sale_id") for d in (self._stored("headers", mb), self.opt.known_sales) if d is not None]
+        if not stored or lo is None:
             return self.spark.createDataFrame([], "sale_id string")
-        candidates = stored.where(F.col("sale_id").between(lo, hi)).select("sale_id")
-        return candidates.join(self._keys_join(firsts.select("sale_id"), n), "sale_id", "left_semi").distinct()
-
-    def _unique_log(self, ranked: DataFrame, accepted: DataFrame, batch_id: int, n: int) -> None:
-        known = self.opt.known_sales.select("sale_id")
-        batch_keys = self._keys_join(accepted.select("sale_id"), n)
-        stored_hit = known.join(batch_keys, "sale_id", "left_semi").distinct()
-        fresh = accepted.join(stored_hit, "sale_id", "left_anti").select("event_offset", F.lit(True).alias("accepted"))
-        log = ranked.select("event_offset", "sale_id").join(fresh, "event_offset", "left").select(
-            "event_offset", "sale_id", F.coalesce("accepted", F.lit(False)).alias("accepted")
-        )
-        log.write.mode("overwrite").parquet(self._batch_path("unique_sales", batch_id))
+        candidates = reduce(DataFrame.union, stored).where(F.col("sale_id").between(lo, hi))
+        return candidates.join(self._keys_join(firsts, n), "sale_id", "left_semi").distinct()
 
-    def _merge_into_sales_fact(self, headers: DataFrame, batch_id: int, n: int) -> None:
+    def _merge_into_sales_fact(self, headers: DataFrame, mb: MicroBatch, n: int) -> None:
         root = self.opt.sales_fact_root
-        existing = self.spark.read.parquet(root).where(F.col("load_id") != f"stream-{batch_id:09d}")
+        existing = self.spark.read.parquet(root).where(F.col("load_id") != mb.load_id)
         keys = self._keys_join(headers.select("sale_id"), n)
         present = existing.select("sale_id").join(keys, "sale_id", "left_semi").distinct()
         new_rows = headers.join(present, "sale_id", "left_anti").select(*HEADER_OUT)
-        new_rows.write.mode("overwrite").parquet(f"{root}/load_id=stream-{batch_id:09d}")
+        new_rows.write.mode("overwrite").parquet(f"{root}/load_id={mb.load_id}")
 
     # -- running ---------------------------------------------------------
     def start(
@@ -213,14 +240,22 @@ class SaleEventIngest:
         processing_time: str | None = None,
         query_name: str | None = None,
     ) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        """Start the ingest.  Its stream id is the query's id, which a restart from ``checkpoint`` keeps."""
+        stream_id: Future[str] = Future()
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self.process_batch(batch, batch_id, stream_id.result())
+
+        writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif processing_time:
             writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
+        query = writer.start()
+        stream_id.set_result(str(query.id))
+        return query
 
     def run_to_end(self, stream: DataFrame, checkpoint: str) -> None:
         """Consume everything available now, then stop; failures propagate."""

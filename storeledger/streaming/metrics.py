@@ -36,10 +36,15 @@ def daily_summary(sales: DataFrame, count_type: str = "bigint", money: T.Decimal
     )
 
 
-def refresh_daily_metrics(ingest, headers: DataFrame, batch_id: int) -> None:
+def refresh_daily_metrics(ingest, headers: DataFrame, mb) -> None:
     src = ingest.path("metrics_source")
     rows = headers.where(F.col("sale_date").isNotNull()).select(
-        "sale_date", "customer_id", "total", F.trunc("sale_date", "month").alias("sale_month"), F.lit(batch_id).alias("batch_id")
+        "sale_date",
+        "customer_id",
+        "total",
+        F.trunc("sale_date", "month").alias("sale_month"),
+        F.lit(mb.stream_id).alias("stream_id"),
+        F.lit(mb.batch_id).alias("batch_id"),
     )
     # At most one value per calendar month.
     months = sorted(r["sale_month"] for r in rows.select("sale_month").distinct().collect())
@@ -49,7 +54,7 @@ def refresh_daily_metrics(ingest, headers: DataFrame, batch_id: int) -> None:
         rows.repartition("sale_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("sale_month", "batch_id")
+        .partitionBy("sale_month", "stream_id", "batch_id")
         .parquet(src)
     )
     # Recompute every day of the touched months from those months' sales only, and
@@ -66,7 +71,7 @@ def refresh_daily_metrics(ingest, headers: DataFrame, batch_id: int) -> None:
     )
 
 
-def write_hourly_partials(ingest, headers: DataFrame, batch_id: int) -> None:
+def write_hourly_partials(ingest, headers: DataFrame, mb) -> None:
     limit = ingest.opt.late_after_seconds
     over = F.timestamp_diff("MICROSECOND", F.col("sale_ts"), F.col("received_at")) > F.lit(limit * 1_000_000)
     h = headers.select("store_id", "total", F.date_trunc("hour", "sale_ts").alias("window_start"), over.alias("late"))
@@ -75,14 +80,14 @@ def write_hourly_partials(ingest, headers: DataFrame, batch_id: int) -> None:
         .groupBy("store_id", "window_start")
         .agg(F.count(F.lit(1)).alias("transactions"), F.sum("total").alias("total_sales"))
         .write.mode("overwrite")
-        .parquet(f"{ingest.path('hourly_partials')}/batch_id={batch_id}")
+        .parquet(ingest.batch_path("hourly_partials", mb))
     )
     (
         h.where(F.col("late"))
         .groupBy("window_start")
         .agg(F.count(F.lit(1)).alias("dropped_events"))
         .write.mode("overwrite")
-        .parquet(f"{ingest.path('late_drops')}/batch_id={batch_id}")
+        .parquet(ingest.batch_path("late_drops", mb))
     )
 
 

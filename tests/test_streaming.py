@@ -1,11 +1,14 @@
 """Stream ingest: equal to the batch rule, replay-safe, restart-safe."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from storeledger.common import new_run_dir, read_table
 from storeledger.operators import events as E
 from storeledger.plans import events as P
+from storeledger.schemas import TOPIC_SCHEMA
 from storeledger.sources.topic import stage_topic_files, topic_file_stream
 from storeledger.streaming.ingest import IngestOptions, SaleEventIngest
 
@@ -141,3 +144,41 @@ def test_drain_stops_on_request_and_on_idle(spark, sf001):
     assert res.reason == "idle"
     headers = resumed.read("headers").select(*E.HEADER_COLUMNS)
     assert same_rows(headers, P.accepted_headers(P.decoded_events(spark, sf001)).select(*E.HEADER_COLUMNS))
+
+
+def test_second_stream_into_one_output_keeps_the_first_streams_sales(spark, sf001):
+    work = new_run_dir(spark, "two-streams-test")
+    stage_topic_files(spark, read_table(spark, sf001, "sale_events"), f"{work}/topic", 2)
+    ingest = SaleEventIngest(spark, f"{work}/out", IngestOptions(archive=False))
+    ingest.run_to_end(topic_file_stream(spark, f"{work}/topic"), f"{work}/first")
+    first, quarantined = ingest.read("headers").collect(), ingest.read("quarantine").count()
+    ingest.run_to_end(topic_file_stream(spark, f"{work}/topic"), f"{work}/second")
+    assert sorted(map(repr, ingest.read("headers").collect())) == sorted(map(repr, first))
+    events = read_table(spark, sf001, "sale_events").count()
+    assert ingest.read("quarantine").count() == quarantined + events
+
+
+def test_equal_offsets_in_two_partitions_are_two_events(spark):
+    def event(offset, partition, sale_id):
+        # Events made up for this test.
+        body = f'{{"sale_id": "{sale_id}", "sale_time": "2024-01-01T10:00:00", "subtotal": 1, "tax": 0, "total": 1}}'
+        return offset, partition, dt.datetime(2024, 1, 1, 10), bytearray(body.encode())
+
+    topic = spark.createDataFrame(
+        [event(0, 0, "A"), event(0, 1, "B"), event(1, 0, "B"), event(1, 1, "A"), event(2, None, "C")], TOPIC_SCHEMA
+    )
+    ranked = E.first_per_sale(E.event_headers(E.decode_events(topic))).where("first_of_sale")
+    firsts = {(r["sale_id"], r["event_offset"], r["topic_partition"]) for r in ranked.collect()}
+    assert ranked.count() == 3
+    assert firsts == {("A", 0, 0), ("B", 0, 1), ("C", 2, None)}
+
+
+def test_events_of_sales_stored_by_batch_loads_are_quarantined(spark, sf001):
+    known = read_table(spark, sf001, "sales_raw").select("sale_id")
+    ingest = P.run_topic_ingest(spark, sf001, IngestOptions(known_sales=known, archive=False))
+    log, quarantine = ingest.read("unique_sales"), ingest.read("quarantine")
+    rejected = log.where("not accepted").select("event_offset")
+    assert rejected.count() > 0
+    assert same_rows(rejected, quarantine.where("reason = 'duplicate_sale_id'").select("event_offset"))
+    assert ingest.read("headers").join(known, "sale_id", "left_semi").count() == 0
+    assert same_rows(log.where("accepted").select("event_offset"), ingest.read("headers").select("event_offset"))
