@@ -9,6 +9,7 @@ kinds that patterns describe loosely are kept from ``MIN_SCORE`` on.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,11 @@ from storeledger.llm.spans import Span, find_spans
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "local_phone")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address is found by its domain and extended to the left, and an ip starts where
+# its digits do, so that long runs of letters or digits are read once.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
@@ -77,9 +81,20 @@ def context_score(text: str, span: Span) -> float:
     return round(min(1.0, max(0.0, START[span.kind] + step)), 2)
 
 
+def emails(text: str) -> Iterator[Span]:
+    """Leftmost, longest addresses that do not overlap."""
+    free = 0  # where the next address may start
+    for m in MAIL_DOMAIN.finditer(text):
+        start = free + len(text[free : m.start()].rstrip(MAILBOX))
+        if start < m.start():
+            yield Span("email", start, m.end())
+            free = m.end()
+        else:
+            free = m.start() + 1
+
+
 def _proposed(text: str) -> Iterator[Span]:
-    if "@" in text:
-        yield from (Span("email", *m.span()) for m in EMAIL.finditer(text))
+    yield from emails(text)
     if not re.search("[0-9]", text):
         return
     for kind, pattern, confirms in (
@@ -96,12 +111,12 @@ def _proposed(text: str) -> Iterator[Span]:
 def personal_data_in(text: str) -> list[Span]:
     """Personal data of one text; the loosely described kinds need ``MIN_SCORE`` and a place of their own."""
     spans: list[Span] = []
+    taken = bytearray(len(text))
     for span in _proposed(text):
         scored = span._replace(score=context_score(text, span))
-        if span.kind in BASE_KINDS or scored.score >= MIN_SCORE and not any(
-            s.start < span.end and span.start < s.end for s in spans
-        ):
+        if span.kind in BASE_KINDS or scored.score >= MIN_SCORE and not any(taken[span.start : span.end]):
             spans.append(scored)
+            taken[span.start : span.end] = b"\1" * (span.end - span.start)
     return spans
 
 
