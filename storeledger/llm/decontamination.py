@@ -4,8 +4,8 @@ An item is compared with windows of a document that are as long as the item.
 Windows and items have SimHash fingerprints over weighted word shingles; a
 multi-index over blocks of the items' fingerprints returns every item within the
 radius of a window, and the weighted similarity of the shingles then decides.
-Only windows that hold at least one shingle of an item are looked at, since
-others have no similarity with it.
+Only windows that hold enough shingles of items are looked at, since others
+cannot be similar to one.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ WORD = re.compile(r"[^\W_]+")
 BLOCKS = 8
 #: Characters of benchmark text that one pass over the documents holds in each task.
 PASS_CHARS = 16_000_000
+#: Windows, and pairs of a window and an item, compared at once, so that a very long text needs little memory.
+WINDOWS, WINDOW_ITEMS = 1 << 14, 1 << 23
 LEAKS = "doc_id long, item_id long, similarity double, first_word int, n_words int"
 
 
@@ -94,6 +96,7 @@ class ItemScanner:
             group: HammingIndex(np.array([window_prints(h, len(h))[0] for _, h in members]), radius)
             for group, members in self.groups.items()
         }
+        self.shingles = {group: np.unique(np.concatenate([h for _, h in members])) for group, members in self.groups.items()}
         self.bags = {group: [Counter(h.tolist()) for _, h in members] for group, members in self.groups.items()}
 
     @staticmethod
@@ -129,12 +132,22 @@ class ItemScanner:
         return [(item_id, similarity, -first, n) for item_id, (similarity, first, n) in sorted(best.items())]
 
     def _compare(self, hashes: np.ndarray, group: tuple[int, int]) -> Iterator[tuple[float, int, int]]:
-        length = min(group[1], len(hashes))
-        windows, entries = self.indexes[group].find(window_prints(hashes, length))
-        for first, entry in zip(windows.tolist(), entries.tolist(), strict=True):
-            similarity = weighted_similarity(Counter(hashes[first : first + length].tolist()), self.bags[group][entry])
-            if similarity >= self.min_similarity:
-                yield similarity, self.groups[group][entry][0], first
+        length, bags = min(group[1], len(hashes)), self.bags[group]
+        # Similar bags share at least this weight, so other windows need no look at the index.
+        least = self.min_similarity * (length + group[1]) / (1 + self.min_similarity) - 1e-6
+        known = np.concatenate([[0], np.cumsum(np.isin(hashes, self.shingles[group]))])
+        promising = known[length:] - known[:-length] >= least
+        step = min(WINDOWS, 1 + WINDOW_ITEMS // len(bags))
+        for at in range(0, len(hashes) - length + 1, step):
+            chosen = np.flatnonzero(promising[at : at + step])
+            if not len(chosen):
+                continue
+            part = hashes[at : at + step + length - 1]
+            windows, entries = self.indexes[group].find(window_prints(part, length)[chosen])
+            for first, entry in zip(chosen[windows].tolist(), entries.tolist(), strict=True):
+                similarity = weighted_similarity(Counter(part[first : first + length].tolist()), bags[entry])
+                if similarity >= self.min_similarity:
+                    yield similarity, self.groups[group][entry][0], at + first
 
 
 def _stretches(seeds: list[int], length: int, end: int) -> Iterator[tuple[int, int]]:
