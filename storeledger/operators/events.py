@@ -60,6 +60,17 @@ ARCHIVE_ITEM = T.StructType(
     ]
 )
 
+# What the archive files hold: each event as it was sent, with its place in the topic.
+ARCHIVE_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("event_offset", T.LongType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("event", T.VariantType()),
+    ]
+)
+
+# Main fields of an archived event.
 ARCHIVE_SCHEMA = T.StructType(
     [
         T.StructField("event_offset", T.LongType()),
@@ -183,19 +194,21 @@ def event_headers(decoded: DataFrame) -> DataFrame:
     )
 
 
-def event_items(decoded: DataFrame) -> DataFrame:
+def event_items(decoded: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each valid event's items list.
 
     A null, absent or empty list gives no row; a null element gives a row of
-    nulls apart from event_offset and sale_id.
+    nulls apart from event_offset and sale_id.  Columns to ``keep`` are repeated on each row.
     """
     ev = valid_events(decoded).select(
+        *keep,
         "event_offset",
         F.try_variant_get("v", "$.sale_id", "string").alias("sale_id"),
         F.explode(F.try_variant_get("v", "$.items", "array<variant>")).alias("e"),
     )
     e = F.col("e")
     return ev.select(
+        *keep,
         "event_offset",
         "sale_id",
         F.try_variant_get(e, "$.product_id", "string").alias("product_id"),
@@ -231,8 +244,21 @@ def _strict(v: Column, name: str, kind: str, dtype: str) -> Column:
     return F.when(ok, F.try_variant_get(f, "$", dtype))
 
 
+def whole_events(decoded: DataFrame) -> DataFrame:
+    """Every record whose payload is a JSON object, with all fields of the event as they were sent."""
+    return decoded.where(F.col("v").isNotNull()).select(
+        "event_offset", "topic_partition", "received_at", F.col("v").alias("event")
+    )
+
+
+def from_whole_events(events: DataFrame) -> DataFrame:
+    """Accepted events of ``whole_events`` in the form of decoded events, for ``event_headers`` and ``event_items``."""
+    sent = parse_iso_local_datetime(F.try_variant_get("event", "$.sale_time", "string"))
+    return events.withColumn("sale_ts", sent).withColumn("reason", F.lit(None).cast("string")).withColumnRenamed("event", "v")
+
+
 def archive_records(decoded: DataFrame) -> DataFrame:
-    """Parsed events as archived: every record whose payload is a JSON object.
+    """The main fields of every record whose payload is a JSON object.
 
     Items stay nested; a field of the wrong JSON type is null.
     """

@@ -69,7 +69,9 @@ def most_frequent_per_key(df: DataFrame, key: str | list[str], columns: list[str
     return df.groupBy(*keys).agg(*[F.mode(c, True).alias(c) for c in columns])
 
 
-def merge_sales(sales: DataFrame, items: DataFrame | None = None, drop_exact_resends: bool = False) -> DataFrame:
+def merge_sales(
+    sales: DataFrame, items: DataFrame | None = None, drop_exact_resends: bool = False, money: T.DecimalType = MONEY
+) -> DataFrame:
     """One row per sale_id from landed sale fragments.
 
     Categorical columns take the most frequent non-null value (ties to the
@@ -77,7 +79,7 @@ def merge_sales(sales: DataFrame, items: DataFrame | None = None, drop_exact_res
     they may come from different fragments; money is summed.  Every row counts,
     exact resends included, unless ``drop_exact_resends`` is set.  When
     ``items`` is given, ``items_count`` is the number of its rows per sale
-    (null when none) and replaces any landed value.
+    (null when none) and replaces any landed value.  Sums have the type ``money``.
     """
     if drop_exact_resends:
         sales = sales.dropDuplicates()
@@ -98,7 +100,7 @@ def merge_sales(sales: DataFrame, items: DataFrame | None = None, drop_exact_res
         "sale_date",
         "sale_time",
         F.col("dept_id").cast("int").alias("dept_id"),
-        *[F.col(c).cast(MONEY).alias(c) for c in MONEY_COLUMNS],
+        *[F.col(c).cast(money).alias(c) for c in MONEY_COLUMNS],
         "payment_method",
         "store_id",
         "register_id",

@@ -19,6 +19,7 @@ from storeledger.sources.topic import stage_topic_files, topic_file_stream
 from storeledger.streaming.drain import DEFAULT_IDLE_SECONDS, run_until_idle
 from storeledger.streaming.ingest import InjectedFailure, IngestOptions, SaleEventIngest
 from storeledger.streaming.metrics import read_hourly_store_sales
+from storeledger.streaming.stock import read_stock_alerts
 
 DEFAULT_MICRO_BATCHES = 4
 
@@ -147,6 +148,27 @@ def stream_event_archive(spark: SparkSession, root: str) -> DataFrame:
     return run_topic_ingest(spark, root).read_archive()
 
 
+def stream_archive_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the header and item tables from the archived events, without the topic; returns each sale with its lines' number."""
+    written = run_topic_ingest(spark, root)
+    restored = SaleEventIngest(spark, new_run_dir(spark, "restored"))
+    restored.restore_from(written)
+    lines = restored.read("items").groupBy("sale_id").agg(F.count("*").alias("lines"))
+    return restored.read("headers").join(lines, "sale_id", "left").select(
+        *E.HEADER_COLUMNS, F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
+    )
+
+
+def stream_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose stock falls to their reorder level as the stream's sales come in, with the event that did it."""
+    usable = read_table(spark, root, "products").where(
+        "coalesce(is_active, true) AND stock IS NOT NULL AND reorder_level IS NOT NULL AND product_id IS NOT NULL"
+    )
+    stock = usable.groupBy("product_id").agg(F.min("stock").alias("stock"), F.max("reorder_level").alias("reorder_level"))
+    ingest = run_topic_ingest(spark, root, IngestOptions(stock=stock, archive=False))
+    return read_stock_alerts(ingest)
+
+
 def stream_drain_on_idle(spark: SparkSession, root: str, idle_seconds: float = DEFAULT_IDLE_SECONDS) -> DataFrame:
     """Consume the topic with a processing-time trigger until it is quiet for ``idle_seconds``, then stop.
 

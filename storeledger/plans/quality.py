@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from storeledger.common import LANDING_TABLES, read_table
 from storeledger.operators import quality as Q
+from storeledger.operators.customers import email_key
 from storeledger.operators.pricing import basket_totals
 from storeledger.plans.sales import merged_sales
 from storeledger.sources.warehouse import Warehouse, store
@@ -79,10 +80,7 @@ def sale_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_customers_by_email(spark: SparkSession, root: str) -> DataFrame:
     """Customer ids that share an email once case and surrounding spaces are ignored."""
     c = read_table(spark, root, "customers")
-    key = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
-    pairs = c.select(key.alias("email_key"), "customer_id").where(
-        F.col("email_key").isNotNull() & (F.col("email_key") != "")
-    ).distinct()
+    pairs = c.select(email_key("email").alias("email_key"), "customer_id").where("email_key IS NOT NULL").distinct()
     return (
         pairs.groupBy("email_key")
         .agg(F.sort_array(F.collect_list("customer_id")).alias("customer_ids"), F.count(F.lit(1)).alias("id_count"))

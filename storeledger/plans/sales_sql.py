@@ -99,3 +99,56 @@ SELECT a.product_id, p.t[1] AS name, p.t[2] AS category, CAST(p.t[3] AS INTEGER)
        CAST({half_up_sql("CAST(s * 100 AS HUGEINT)", "units")} AS DECIMAL(10,2)) AS revenue_per_unit,
        a.sale_date AS report_date
 FROM a LEFT JOIN p USING (product_id)"""
+
+SALES_LINE_DETAIL_SQL = f"""
+WITH {MERGED_SALES_CTES},
+p AS (SELECT product_id, min(name) AS product_name, min(category) AS category, min(supplier_id) AS supplier_id
+      FROM products GROUP BY product_id),
+c AS (SELECT customer_id, min(segment) AS segment FROM customers GROUP BY customer_id),
+s AS (SELECT supplier_id, min(name) AS supplier_name FROM suppliers GROUP BY supplier_id),
+d AS (SELECT dept_id, min(name) AS department FROM departments GROUP BY dept_id)
+SELECT i.sale_id, i.product_id, i.quantity, i.unit_price, i.discount_percent, i.item_total,
+       m.sale_date, m.store_id, m.payment_method, m.customer_id, m.employee_id, m.dept_id,
+       d.department, c.segment, p.product_name, p.category, p.supplier_id, s.supplier_name
+FROM sale_items_raw i
+LEFT JOIN merged_sales m USING (sale_id)
+LEFT JOIN p ON p.product_id = i.product_id
+LEFT JOIN s ON s.supplier_id = p.supplier_id
+LEFT JOIN c ON c.customer_id = m.customer_id
+LEFT JOIN d ON d.dept_id = m.dept_id
+"""
+
+CUSTOMER_MASTER_MERGE_SQL = f"""
+WITH RECURSIVE {MERGED_SALES_CTES},
+keyed AS (SELECT DISTINCT customer_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS k
+          FROM customers WHERE customer_id IS NOT NULL),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM keyed a JOIN keyed b ON a.k = b.k WHERE a.k <> ''),
+reach AS (SELECT DISTINCT customer_id AS a, customer_id AS b FROM keyed
+          UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+masters AS (SELECT a AS customer_id, min(b) AS master_id FROM reach GROUP BY a),
+bought AS (SELECT master_id, count(*) AS n, sum(total) AS spend, min(sale_date) AS first_day, max(sale_date) AS last_day
+           FROM merged_sales JOIN masters USING (customer_id) GROUP BY master_id),
+people AS (SELECT master_id, list(customer_id ORDER BY customer_id) AS customer_ids FROM masters GROUP BY master_id)
+SELECT master_id, customer_ids, coalesce(n, 0)::BIGINT AS purchases, coalesce(spend, 0)::DECIMAL(16,2) AS spend,
+       first_day AS first_purchase, last_day AS last_purchase
+FROM people LEFT JOIN bought USING (master_id)
+"""
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH {MERGED_SALES_CTES},
+bought AS (SELECT DISTINCT m.customer_id, i.product_id FROM sale_items_raw i JOIN merged_sales m USING (sale_id)
+           WHERE m.customer_id <> 'CUST0000000000' AND i.product_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+pairs AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS n
+          FROM bought x JOIN bought y USING (customer_id) WHERE x.product_id <> y.product_id GROUP BY 1, 2),
+alike AS (SELECT a, b, pairs.n / (na.n + nb.n - pairs.n) AS score
+            FROM pairs JOIN buyers na ON na.product_id = a JOIN buyers nb ON nb.product_id = b
+            WHERE b IN (SELECT product_id FROM products WHERE coalesce(is_active, true))),
+best AS (SELECT customer_id, b AS product_id, max(score) AS score, first(a ORDER BY score DESC, a) AS because_of
+         FROM bought JOIN alike ON a = product_id
+         WHERE NOT EXISTS (SELECT 1 FROM bought o WHERE o.customer_id = bought.customer_id AND o.product_id = b)
+         GROUP BY customer_id, b)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)::INT AS position,
+       product_id, score, because_of
+FROM best QUALIFY position <= 10
+"""

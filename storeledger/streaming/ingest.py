@@ -7,7 +7,7 @@ that the streaming query keeps in its checkpoint:
 * ``headers``: one header per newly accepted sale,
 * ``items``: the line items of those sales,
 * ``quarantine``: every event that is not applied, with a reason,
-* ``archive``: every parsed event as JSON, items still nested,
+* ``archive``: every parsed event as JSON with all its fields, items still nested,
 
 plus optional derived tables (unique-sale log, insert-only sales fact
 merge, daily metrics, hourly store sales).  Every write overwrites only its
@@ -41,11 +41,15 @@ from storeledger.operators import events as E
 HEADER_OUT = E.HEADER_COLUMNS
 ITEM_OUT = E.ITEM_COLUMNS
 
+ARCHIVE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+# The micro-batch that wrote a row, from the names of its folders.
+BATCH_COLUMNS = (T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType()))
+
 # Stored tables are read with declared schemas, so no footer is read to infer them.
 STORED_SCHEMAS = {
     "headers": T.StructType(
-        [T.StructField("sale_id", T.StringType()), T.StructField("stream_id", T.StringType()),
-         T.StructField("batch_id", T.LongType())]
+        [T.StructField("sale_id", T.StringType()), *BATCH_COLUMNS]
     ),
 }
 
@@ -81,6 +85,7 @@ class IngestOptions:
     sales_fact_root: str | None = None  # insert-only merge into this sales fact table
     daily_metrics: bool = False
     hourly_store_sales: bool = False
+    stock: DataFrame | None = None  # product_id, stock, reorder_level before the stream: sales lower it and raise alerts
     late_after_seconds: int = 2 * 3600
     broadcast_key_limit: int = 2_000_000  # largest micro-batch whose keys are broadcast
     archive_file_bytes: int = 128 * 1024 * 1024
@@ -116,7 +121,34 @@ class SaleEventIngest:
         return df.drop("stream_id", "batch_id")
 
     def read_archive(self) -> DataFrame:
-        return self.spark.read.schema(E.ARCHIVE_SCHEMA).json(self.path("archive")).select(*E.ARCHIVE_SCHEMA.names)
+        """The main fields of every archived event."""
+        return E.archive_records(self.read_archived_events().withColumnRenamed("event", "v"))
+
+    def read_archived_events(self) -> DataFrame:
+        """Every archived event with all its fields, its place in the topic and the micro-batch that wrote it."""
+        schema = T.StructType([*E.ARCHIVE_FILE_SCHEMA, *BATCH_COLUMNS])
+        return self.spark.read.schema(schema).options(**ARCHIVE_OPTIONS).json(self.path("archive"))
+
+    def restore_from(self, source: SaleEventIngest) -> None:
+        """Write the header and item tables again from the archive and the quarantine of ``source``.
+
+        Archived events that are not in quarantine are the accepted ones.  Each
+        goes to the folder of the micro-batch that accepted it, so restoring
+        again replaces the same files, and a stream can go on from there.
+        """
+        place = ["event_offset", "topic_partition"]
+        rejected = self.spark.read.parquet(source.path("quarantine")).select(*place)
+        accepted = E.from_whole_events(source.read_archived_events().join(rejected, place, "left_anti"))
+        origin = [c.name for c in BATCH_COLUMNS]
+        batches = accepted.select(*place, *origin)
+        headers = E.event_headers(accepted).join(batches, place)
+        items = E.event_items(accepted, keep=origin)
+        for table, rows in {
+            "headers": headers.select(*HEADER_OUT, *place, "received_at", *origin),
+            "items": items.select(*ITEM_OUT, *origin),
+        }.items():
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*origin)
+            writer.parquet(self.path(table))
 
     # -- one micro-batch -------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int, stream_id: str = "direct") -> None:
@@ -171,9 +203,10 @@ class SaleEventIngest:
             self.opt.fail_after_headers_in_batch = None
             raise InjectedFailure(f"stopped after the header write of batch {mb.batch_id}")
 
-        items = E.event_items(
+        lines = E.event_items(
             accepted.select("event_offset", "topic_partition", "received_at", "payload", "v", "sale_ts", "reason")
-        ).select(*ITEM_OUT)
+        )
+        items = lines.select(*ITEM_OUT)
         rejected = flagged.where(~F.col("_accepted")).select(
             "event_offset", "topic_partition", "received_at", F.lit("duplicate_sale_id").alias("reason"), "payload"
         )
@@ -189,10 +222,11 @@ class SaleEventIngest:
         if self.opt.archive:
             files = 1 + int(bounds["payload_bytes"] or 0) // self.opt.archive_file_bytes
             writes["archive"] = lambda: (
-                E.archive_records(decoded)
+                E.whole_events(decoded)
                 .coalesce(files)
                 .write.mode("overwrite")
                 .option("maxRecordsPerFile", -(-n // files))
+                .options(**ARCHIVE_OPTIONS)
                 .json(self.batch_path("archive", mb))
             )
         if self.opt.known_sales is not None:
@@ -211,6 +245,10 @@ class SaleEventIngest:
             from storeledger.streaming.metrics import write_hourly_partials
 
             writes["hourly"] = lambda: write_hourly_partials(self, headers, mb)
+        if self.opt.stock is not None:
+            from storeledger.streaming.stock import follow_stock
+
+            writes["stock"] = lambda: follow_stock(self, lines, headers, mb)
         run_concurrently(writes)
         ranked.unpersist()
         flagged.unpersist()

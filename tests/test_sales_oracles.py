@@ -10,6 +10,9 @@ CASES = [
     (sales.metrics_daily, sales_sql.METRICS_DAILY_SQL),
     (sales.metrics_department, sales_sql.METRICS_DEPARTMENT_SQL),
     (sales.metrics_product, sales_sql.METRICS_PRODUCT_SQL),
+    (sales.sales_line_detail, sales_sql.SALES_LINE_DETAIL_SQL),
+    (sales.customer_master_merge, sales_sql.CUSTOMER_MASTER_MERGE_SQL),
+    (sales.product_recommendations, sales_sql.PRODUCT_RECOMMENDATIONS_SQL),
 ]
 
 
