@@ -6,8 +6,9 @@ round by round.  Pairs above the threshold are links, and links make components.
 A vector in a large group of near copies has more links than its neighbour list
 has room for: such a list is enlarged to the whole component, inside which all
 pairs are compared in blocks, so link counts are exact there.  An audit compares
-a sample of vectors with all others; if links between components turn up too
-often, another set of buckets and rounds follows.
+a new sample of vectors with all others and adds the links it finds.  If links
+between components turn up too often, another set of buckets and rounds improves
+the neighbours further, until an audit passes.
 """
 
 from __future__ import annotations
@@ -129,11 +130,24 @@ def closest_listing(neighbours: DataFrame, keep: int) -> DataFrame:
     return ranked.select(F.col("b").alias("hub"), F.col("a").alias("node"))
 
 
-def missed_links(vectors: DataFrame, components: DataFrame, threshold: float, sample: int) -> tuple[int, DataFrame]:
-    """Compare about ``sample`` vectors with all others: their number of links, and those between components."""
+def audited_links(
+    vectors: DataFrame, components: DataFrame, threshold: float, sample: int, seed: int
+) -> tuple[float, DataFrame]:
+    """Compare a sample of vectors with all others: the share of links between components, and those links.
+
+    ``seed`` draws about ``sample`` of all vectors and as many components, each by
+    its first vector.  Shares are taken for each vector, then averaged within and
+    over components, so that a large group does not outweigh the others.
+    """
     spark = vectors.sparkSession
-    total = max(1, vectors.count())
-    chosen = vectors.where(F.pmod(F.xxhash64("node"), F.lit(total)) < sample).limit(4 * sample)
+    placed = vectors.join(components, "node", "left").select(
+        "node", "group", "embedding", F.coalesce("component", "node").alias("component")
+    )
+    first = F.col("node") == F.col("component")
+    total, parts = placed.agg(F.count("*"), F.count_if(first)).first()
+    drawn = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(max(1, total))) < sample
+    drawn_first = first & (F.pmod(F.xxhash64("node", F.lit(-1 - seed)), F.lit(max(1, parts))) < sample)
+    chosen = placed.where(drawn | drawn_first).limit(4 * sample)
     queries = [(r["node"], r["group"], r["embedding"]) for r in chosen.select("node", "group", "embedding").collect()]
     held = spark.sparkContext.broadcast(queries)  # at most 4 * sample vectors
 
@@ -153,13 +167,18 @@ def missed_links(vectors: DataFrame, components: DataFrame, threshold: float, sa
                     yield _pairs(nodes[a], own[b], similar[a, b])
 
     path = new_run_dir(spark, "embedding-audit")
-    vectors.select("node", "embedding", "group").mapInArrow(compare, PAIRS).write.parquet(path)
-    links = spark.read.schema(PAIRS).parquet(path)
+    vectors.select("node", "embedding", "group").mapInArrow(compare, PAIRS).write.parquet(f"{path}/links")
+    links = spark.read.schema(PAIRS).parquet(f"{path}/links")
     of = [components.select(F.col("node").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab"]
-    apart = links.join(of[0], "a", "left").join(of[1], "b", "left").where(
-        F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
+    placed_links = links.join(of[0], "a", "left").join(of[1], "b", "left").select(
+        *links.columns, F.coalesce("component_a", "a").alias("component"), F.coalesce("component_b", "b").alias("other")
     )
-    return links.count(), apart.select(*links.columns)
+    apart = F.col("component") != F.col("other")
+    by_vector = placed_links.groupBy("component", "a").agg(F.avg(apart.cast("int")).alias("missed"))
+    by_component = by_vector.groupBy("component").agg(F.avg("missed").alias("missed"))
+    missed = by_component.agg(F.avg("missed")).first()[0] or 0.0
+    placed_links.where(apart).select(*links.columns).write.parquet(f"{path}/missed")
+    return missed, spark.read.schema(PAIRS).parquet(f"{path}/missed")
 
 
 def links_inside(members: DataFrame, threshold: float) -> DataFrame:
@@ -187,7 +206,13 @@ def links_inside(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    table: DataFrame, threshold: float = 0.93, neighbours: int = 8, rounds: int = 2, recall: float = 0.999, audit: int = 500
+    table: DataFrame,
+    threshold: float = 0.93,
+    neighbours: int = 8,
+    rounds: int = 2,
+    recall: float = 0.999,
+    audit: int = 500,
+    attempts: int = 20,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``table`` (``vec_id``, ``embedding``, ``label``).
 
@@ -195,7 +220,8 @@ def near_duplicate_vectors(
     without label, and vectors that are null, empty, zero or hold null or
     non-finite components, have no links.  Equal vectors are handled as one and
     count as links of each other; rows that repeat a ``vec_id`` are separate
-    copies.  Vectors of different lengths are never linked.
+    copies.  Vectors of different lengths are never linked.  If no audit reaches
+    ``recall`` in ``attempts`` sets of buckets, an error is raised.
     """
     spark, folder = table.sparkSession, new_run_dir(table.sparkSession, "embedding-dedup")
     rows = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), "label")
@@ -208,11 +234,11 @@ def near_duplicate_vectors(
     valid.groupBy("group", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).write.parquet(f"{folder}/vectors")
     vectors = spark.read.schema("group long, embedding array<float>, node long, copies long").parquet(f"{folder}/vectors")
 
-    found: list[DataFrame] = []
-    for attempt in range(5):
-        graph = None
+    graph, components = None, spark.createDataFrame([], "node long, component long")
+    for attempt in range(attempts):
+        found = [components.select(F.col("node").alias("a"), F.col("component").alias("b"))]
         for number in range(rounds + 1):
-            if graph is None:
+            if number == 0:
                 tried = close_pairs(hyperplane_buckets(vectors, threshold, attempt), neighbours, threshold)
             else:
                 tried = close_pairs(neighbourhoods(vectors, graph, neighbours), neighbours, threshold)
@@ -224,10 +250,14 @@ def near_duplicate_vectors(
             graph.write.parquet(f"{folder}/graph-{attempt}-{number}")
             graph = spark.read.schema(PAIRS).parquet(f"{folder}/graph-{attempt}-{number}")
         components = connected_components(reduce(DataFrame.union, found))
-        links, missed = missed_links(vectors, components, threshold, audit)
-        if missed.count() <= (1 - recall) * links:
+        missed, links = audited_links(vectors, components, threshold, audit, attempt)
+        if missed:
+            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = connected_components(known.union(links.select("a", "b")))
+        if missed <= 1 - recall:
             break
-        found.append(missed.select("a", "b"))
+    else:
+        raise RuntimeError(f"{missed:.2%} of the audited links were still missed after {attempts} attempts")
 
     members = vectors.join(components, "node")
     inside = links_inside(members.select("component", "node", "embedding", "copies"), threshold)

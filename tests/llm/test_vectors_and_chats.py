@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from storeledger.llm import embedding_dedup
 from storeledger.llm.embedding_dedup import near_duplicate_vectors
 from storeledger.llm.preferences import format_preferences
 from storeledger.operators.components import connected_components
@@ -38,6 +40,26 @@ def test_vector_links_match_brute_force(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(901, 906))
 
 
+def test_a_large_group_does_not_hide_missed_links(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centre, pairs = rng.standard_normal(32), np.repeat(rng.standard_normal((20, 32)), 2, axis=0)
+    rows = [*(centre + rng.standard_normal((1200, 32)) * 0.01), *(pairs + rng.standard_normal((40, 32)) * 0.01)]
+    table = spark.createDataFrame([(i, [float(x) for x in row], 0) for i, row in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    search = embedding_dedup.close_pairs
+    monkeypatch.setattr(embedding_dedup, "close_pairs", lambda *args: search(*args).where("a < 1200 AND b < 1200"))
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicate_vectors(table, rounds=0, audit=5000).collect()}
+    assert got == {i: (1199, 0) if i < 1200 else (1, i - i % 2) for i in range(1240)}
+
+
+def test_a_search_that_keeps_missing_links_fails(spark, monkeypatch):
+    rows = np.repeat(np.random.default_rng(6).standard_normal((300, 32)), 2, axis=0) + np.tile([[0.0], [0.01]], (300, 1))
+    table = spark.createDataFrame([(i, [float(x) for x in row], 0) for i, row in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    search = embedding_dedup.close_pairs
+    monkeypatch.setattr(embedding_dedup, "close_pairs", lambda *args: search(*args).where("similarity < 0.9"))
+    with pytest.raises(RuntimeError, match="missed"):
+        near_duplicate_vectors(table, rounds=0, audit=20, attempts=2)
+
+
 def test_preferences_share_their_longest_prefix(spark):
     rng, rows, expected = random.Random(9), [], {}
     for pair in range(40):
