@@ -27,6 +27,18 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account by its country code.
+IBAN_LENGTHS = {
+    code: length
+    for length, codes in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+        27: "BI CF CG DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for code in codes.split()
+}
 NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+().-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])")
 
@@ -93,6 +105,22 @@ def emails(text: str) -> Iterator[Span]:
             free = m.start() + 1
 
 
+def accounts(text: str) -> Iterator[Span]:
+    """Bank accounts, without upper-case words or numbers that follow them.
+
+    An account ends between words, at the length that its country uses.
+    """
+    at = 0
+    while m := IBAN.search(text, at):
+        at, length = m.start() + 1, IBAN_LENGTHS.get(m[0][:2])
+        for end in (len(m[0]), *(i for i in range(len(m[0]) - 1, 0, -1) if m[0][i] == " ")):
+            account = m[0][:end]
+            if end - account.count(" ") == length and passes_mod97(account):
+                at = m.start() + end
+                yield Span("iban", m.start(), at)
+                break
+
+
 def _proposed(text: str) -> Iterator[Span]:
     yield from emails(text)
     if not re.search("[0-9]", text):
@@ -101,11 +129,11 @@ def _proposed(text: str) -> Iterator[Span]:
         ("ip", IP, _is_address),
         ("card", CARD, _is_card),
         ("phone", PHONE, _is_phone),
-        ("iban", IBAN, lambda m: passes_mod97(m[0])),
-        ("national_id", NATIONAL_ID, lambda m: True),
-        ("local_phone", LOCAL_PHONE, lambda m: True),
     ):
         yield from (Span(kind, *m.span()) for m in pattern.finditer(text) if confirms(m))
+    yield from accounts(text)
+    for kind, pattern in (("national_id", NATIONAL_ID), ("local_phone", LOCAL_PHONE)):
+        yield from (Span(kind, *m.span()) for m in pattern.finditer(text))
 
 
 def personal_data_in(text: str) -> list[Span]:
