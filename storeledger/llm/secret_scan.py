@@ -27,8 +27,11 @@ ASSIGN_VALUE = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: Strings worth tokenising: long, without white space, with a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.~-])(?=[A-Za-z+/_=.~-]{0,64}[0-9])[A-Za-z0-9+/_=.~-]{20,}")
+#: Strings without white space, and their parts between separators.
+RUN = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
+PART = re.compile(r"[A-Za-z0-9]{12,}")
+#: Characters from which the token test tells random strings from words: joined ones and letters alone need more.
+LONG = 20
 #: Digests by their length, UUIDs, plain numbers and dates, and names of words joined by separators.
 KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -37,16 +40,32 @@ KNOWN = re.compile(
     r"|[0-9+/_=.~-]+"
     r"|(?:[A-Za-z]+|[0-9]+)(?:[/_=.~+-]+(?:[A-Za-z]+[0-9]{0,4}|[0-9]+))*[/_=.~+-]*)"
 )
+UUID = re.compile(r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-zA-Z])")
 MAX_CHARS_PER_TOKEN = 2.0
 
 
 def random_strings(text: str, encode: Callable[[str], list[int]], max_ratio: float) -> Iterator[Span]:
-    """Candidates of at most ``max_ratio`` characters per token that are no known digest or identifier."""
-    for m in CANDIDATE.finditer(text):
-        if not KNOWN.fullmatch(m[0]):
-            ratio = len(m[0]) / len(encode(m[0]))
+    """Strings of at most ``max_ratio`` characters per token that are no known digest or identifier.
+
+    A string that does not stand out as a whole is judged by its parts, so that
+    words joined to a secret do not hide it.  Random strings need 12 characters
+    if they hold a digit, and ``LONG`` if they are letters alone or joined.
+    """
+    for run in RUN.finditer(text):
+        if len(run[0]) >= LONG and not KNOWN.fullmatch(run[0]):
+            ratio = len(run[0]) / len(encode(run[0]))
+            if ratio <= max_ratio:
+                yield Span("random", *run.span(), 1 / ratio)
+                continue
+        uuid_ends = {run.start() + m.end() for m in UUID.finditer(run[0])}
+        for part in PART.finditer(text, *run.span()):
+            letters = part[0].isalpha()
+            if part.end() in uuid_ends or letters and len(part[0]) < LONG or not letters and KNOWN.fullmatch(part[0]):
+                continue
+            # Capitals tokenise badly even in words.
+            ratio = max(len(s) / len(encode(s)) for s in ((part[0], part[0].lower()) if letters else (part[0],)))
             if ratio <= max_ratio:
-                yield Span("random", m.start(), m.end(), 1 / ratio)
+                yield Span("random", *part.span(), 1 / ratio)
 
 
 def secrets_in(text: str, encode: Callable[[str], list[int]], max_ratio: float = MAX_CHARS_PER_TOKEN) -> list[Span]:
