@@ -52,16 +52,17 @@ def simhash(hashes: np.ndarray) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row's whole text."""
+def fingerprints(docs: DataFrame, shingle_words: int, *keys: str) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (long) and the long columns ``keys`` of every row's whole text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [simhash(shingle_hashes(text.as_py() or b"", shingle_words)) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), pa.array(found, pa.int64()), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint", *keys])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(scan, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *keys)
+    return texts.mapInArrow(scan, ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *keys)))
 
 
 class CoveringCode:
@@ -196,9 +197,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group, each id once."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id = component_id")
-    kept = groups.groupBy("doc_id").agg(F.count("*").alias("copies"))
-    once = docs.join(kept.where("copies = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("copies > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated)
+    """One row of ``docs`` for each near-duplicate group: that with the smallest ``doc_id``, or without one if none has an id.
+
+    Groups follow from the texts alone, so different texts under one id, and texts without an id, are kept as any others.
+    """
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "simhash")
+    # Hashes of the id and the text name a row; rows alike in both are copies.
+    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_text": F.xxhash64("text")})
+    fingerprints(keyed, shingle_words, "_id", "_text").write.parquet(path)
+    prints = spark.read.schema("doc_id long, fingerprint long, _id long, _text long").parquet(path)
+    nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    components = connected_components(links_within(nodes, max_distance))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text", "_id")).alias("first")
+    by_print = prints.groupBy("fingerprint").agg(first)
+    groups = by_print.join(components, by_print["fingerprint"] == components["node"], "left")
+    chosen = groups.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first._id", "first._text")
+    copies = prints.groupBy("_id", "_text").count()
+    kept = chosen.join(copies, ["_id", "_text"])
+    once = keyed.join(kept.where("count = 1"), ["_id", "_text"], "left_semi")
+    repeated = keyed.join(kept.where("count > 1"), ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"])
+    return once.unionByName(repeated).select(*docs.columns)
