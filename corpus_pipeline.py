@@ -18,7 +18,7 @@ from storeledger.llm.simhash import without_near_duplicates
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose main language can be told."""
+    """Documents in one or more languages."""
     return with_known_language(docs)
 
 

@@ -151,16 +151,18 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def with_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` with a main language, found with a model that their own ``lang`` labels teach.
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` in one or more languages, found with a model that their own ``lang`` labels teach.
 
-    Texts that are null or have no letter go, and so do those of which no language makes up ``min_score``.
+    Texts that are null or have no letter go.  Without labels to learn from, all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fit_languages(docs.where(~is_held_out())))
 
+    def has_language(text: str) -> bool:
+        return bool(shared.value.mixture(text) if shared.value.languages else len(trigram_counts(text)[0]))
+
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (shared.value.mixture(text.as_py() or "") for text in batch.column("text"))
-            yield batch.filter(pa.array([max(m.values(), default=0.0) >= min_score for m in found], pa.bool_()))
+            yield batch.filter(pa.array([has_language(text.as_py() or "") for text in batch.column("text")], pa.bool_()))
 
     return docs.mapInArrow(known, docs.schema)
