@@ -76,17 +76,19 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
 class ItemScanner:
     """Benchmark items, ready to be looked for in documents."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, min_similarity: float, radius: int):
+    def __init__(self, items: list[tuple[int | None, str]], shingle_words: int, min_similarity: float, radius: int):
         self.min_similarity = min_similarity
         self.vocabulary: dict[str, int] = {}
-        self.groups: dict[tuple[int, int], list[tuple[int, np.ndarray]]] = defaultdict(list)
+        self.groups: dict[tuple[int, int], list[tuple[tuple, np.ndarray]]] = defaultdict(list)
         owners: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
         for item_id, text in items:
             words = words_of(text)
             if words:
                 size = min(shingle_words, len(words))
                 group = size, len(words) - size + 1
-                self.groups[group].append((item_id, shingle_hashes(words, size)))
+                # Items without an id are told apart by their texts.
+                key = (1, text) if item_id is None else (0, item_id)
+                self.groups[group].append((key, shingle_hashes(words, size)))
                 ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words])
                 for code in self._codes(ids, size)[1].tolist():
                     owners[size][code].add(group[1])
@@ -109,7 +111,7 @@ class ItemScanner:
             codes = codes * np.uint64(0x9E3779B97F4A7C15) + ids[places + i].astype(np.uint64)
         return places, codes
 
-    def leaks(self, text: str | None) -> list[tuple[int, float, int, int]]:
+    def leaks(self, text: str | None) -> list[tuple[int | None, float, int, int]]:
         """``item_id, similarity, first_word, n_words`` of the best window for each item found."""
         words, best = words_of(text), {}
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
@@ -126,12 +128,12 @@ class ItemScanner:
             for length, found in seeds.items():
                 for start, end in _stretches(found, length, len(words) - size + 1):
                     hashes = shingle_hashes(words[start : end + size - 1], size)
-                    for similarity, item_id, first in self._compare(hashes, (size, length)):
+                    for similarity, key, first in self._compare(hashes, (size, length)):
                         found_now = similarity, -(start + first), min(length, len(hashes)) + size - 1
-                        best[item_id] = max(best.get(item_id, found_now), found_now)
-        return [(item_id, similarity, -first, n) for item_id, (similarity, first, n) in sorted(best.items())]
+                        best[key] = max(best.get(key, found_now), found_now)
+        return [(None if unnamed else name, similarity, -first, n) for (unnamed, name), (similarity, first, n) in sorted(best.items())]
 
-    def _compare(self, hashes: np.ndarray, group: tuple[int, int]) -> Iterator[tuple[float, int, int]]:
+    def _compare(self, hashes: np.ndarray, group: tuple[int, int]) -> Iterator[tuple[float, tuple, int]]:
         length, bags = min(group[1], len(hashes)), self.bags[group]
         # Similar bags share at least this weight, so other windows need no look at the index.
         least = self.min_similarity * (length + group[1]) / (1 + self.min_similarity) - 1e-6
@@ -174,7 +176,8 @@ def benchmark_leaks(
     Words are compared in lower case without punctuation.  An item with fewer
     than ``shingle_words`` words has one shingle, the whole item; a document
     shorter than an item is compared whole.  Null and empty texts contain
-    nothing, items that repeat under one id are found once, and rows of ``docs``
+    nothing, items that repeat under one id are found once, each text without an
+    id is reported with a null ``item_id``, and rows of ``docs``
     that repeat are reported as often as they occur.  At the similarity limit
     fingerprints differ in about 10 bits, and in ``radius`` bits or less for all
     but about one in ten thousand windows.
@@ -185,7 +188,7 @@ def benchmark_leaks(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     names = [column.split()[0] for column in LEAKS.split(", ")]
 
-    def scan_for(items: list[tuple[int, str]]):
+    def scan_for(items: list[tuple[int | None, str]]):
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scanner = ItemScanner(items, shingle_words, min_similarity, radius)
             for batch in batches:
@@ -203,12 +206,13 @@ def benchmark_leaks(
     return reduce(DataFrame.union, (texts.mapInArrow(scan_for(items), LEAKS) for items in item_passes(benchmark)))
 
 
-def item_passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def item_passes(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """``item_id, text`` of the benchmark in parts of at most about ``PASS_CHARS`` characters; one part at least."""
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     passes = 1 + (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // PASS_CHARS
+    part = F.xxhash64("item_id", F.when(F.col("item_id").isNull(), F.col("text")))  # all texts of an id together
     for number in range(passes):
-        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).collect()]
+        yield [tuple(r) for r in items.where(F.pmod(part, F.lit(passes)) == number).collect()]
 
 
 def without_leaks(
@@ -216,7 +220,7 @@ def without_leaks(
 ) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item (see ``benchmark_leaks``), with all their columns."""
 
-    def clean_of(items: list[tuple[int, str]]):
+    def clean_of(items: list[tuple[int | None, str]]):
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scanner = ItemScanner(items, shingle_words, min_similarity, radius)
             for batch in batches:
