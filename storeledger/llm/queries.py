@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storeledger.common import read_table
 from storeledger.llm import (
+    collocations,
     decontamination,
     embedding_dedup,
     language,
@@ -82,3 +83,8 @@ def token_matrix(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 2048 ids."""
     return packing.pack_documents(read_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than by chance."""
+    return collocations.mine_collocations(read_table(spark, root, "documents"))
