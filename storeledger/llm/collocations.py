@@ -30,7 +30,7 @@ from storeledger.common import new_run_dir
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: A-Z in lower case, every break as a full stop, a tab as a space.
 PLAIN = bytes(ord(".") if c in BREAKS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 MAP_BITS = 15  # bits in one row of a bit table
 
 
@@ -83,14 +83,13 @@ def in_slots(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Phrases]]:
     """The rows of ``lang, text`` batches by language, in parts of bounded size (or of one text)."""
     for batch in batches:
-        by_lang: dict[str, list[bytes]] = {}
-        for lang, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            by_lang.setdefault(lang, []).append(text)
-        for lang, texts in by_lang.items():
-            sizes = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
+        langs = batch.column(0).dictionary_encode()
+        for number, lang in enumerate(langs.dictionary.to_pylist()):
+            texts = batch.column(1).filter(pc.equal(langs.indices, number))
+            sizes = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // CHUNK_BYTES
             edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
             for start, end in zip(edges, edges[1:], strict=False):
-                yield lang, Phrases(lang, texts[start:end])
+                yield lang, Phrases(lang, texts[start:end].to_pylist())
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -118,10 +117,11 @@ def mined_slots(docs: DataFrame, size: int, known: dict[int, np.ndarray], min_co
     table = rows.toArrow()  # 2 ** slot_bits bits at most
     for part, row in zip(table["part"].to_pylist(), table["bits"].to_pylist(), strict=True):
         bits[part] = np.frombuffer(row, np.uint8)
+    shared.destroy()
     return bits.ravel()
 
 
-def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, shards: int = 4, slot_bits: int = 28) -> DataFrame:
+def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, shards: int = 4, slot_bits: int = 27) -> DataFrame:
     """``lang, phrase, n``: every phrase of up to ``max_words`` words found ``min_count`` times, and all words under ''.
 
     Texts are split into pieces at punctuation and line ends, pieces into words at
