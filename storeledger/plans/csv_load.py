@@ -15,7 +15,7 @@ from storeledger.operators.surrogate import assign_surrogate_ids
 from storeledger.plans.warehouse import ITEM_ID_ORDER
 from storeledger.schemas import LANDING_TARGETS, SALE_ITEM_LINE_COLUMNS, TABLES
 from storeledger.sources.landing import read_csv_text
-from storeledger.sources.warehouse import Warehouse, fitted
+from storeledger.sources.warehouse import Warehouse, conform_column, fitted
 
 FACTS = ("sales_raw", "sale_items_raw", "inventory_transactions")
 
@@ -59,8 +59,13 @@ def load_csv_landing(spark: SparkSession, landing_root: str, warehouse: Warehous
             merged = merge_sales(rows.where(F.size("_unread") == 0), lines, money=WIDE_MONEY)
             rows = merged.select("*", F.to_json(F.struct("*")).alias("_row"), F.array().cast("array<string>").alias("_unread"))
         columns = [c for c in rows.columns if not c.startswith("_")]
-        judged = rows.withColumn("_failing", F.array_union("_unread", failing_columns(dataset, rows.select(*columns))))
-        kept = judged.where(F.size("_failing") == 0).select(*columns)
+        values = rows.select(*columns)
+        # Amounts are still wider than their columns.
+        declared = {c.name: conform_column(values, c) for c in TABLES[target].columns if c.name in columns}
+        too_large = F.array_compact(F.array(*[F.when(F.col(n).isNotNull() & v.isNull(), F.lit(n)) for n, v in declared.items()]))
+        failing = F.array_union(F.array_union("_unread", failing_columns(dataset, values)), too_large)
+        judged = rows.withColumn("_failing", failing)
+        kept = judged.where(F.size("_failing") == 0).select(*declared.values())
         if dataset == "sale_items_raw":
             kept = assign_surrogate_ids(kept.select(*SALE_ITEM_LINE_COLUMNS), ITEM_ID_ORDER, 0)
         wh.write(kept, target, mode="overwrite")
