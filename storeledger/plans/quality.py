@@ -64,9 +64,12 @@ def sale_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     lines = basket_totals(read_table(spark, root, "sale_items_raw"))
     j = merged.join(lines, "sale_id", "left")
     no_lines = F.col("line_count").isNull()
-    sub_bad = F.col("subtotal").isNull() | (F.col("subtotal") != F.col("line_subtotal"))
-    tot_bad = F.col("total").isNull() | F.col("tax").isNull() | (F.col("total") != F.col("line_total"))
-    status = F.when(no_lines, "no_lines").when(sub_bad, "subtotal_mismatch").when(tot_bad, "total_mismatch")
+    differs = {c: F.col(c).isNull() | (F.col(c) != F.col(f"line_{c}")) for c in ("subtotal", "tax", "total")}
+    status = (
+        F.when(no_lines, "no_lines")
+        .when(differs["subtotal"], "subtotal_mismatch")
+        .when(differs["tax"] | differs["total"], "total_mismatch")
+    )
     money = T.DecimalType(14, 2)
     return j.select(
         "sale_id",

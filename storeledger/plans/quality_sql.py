@@ -11,11 +11,11 @@ SALE_TOTAL_RECONCILIATION_SQL = f"""WITH {MERGED_SALES_CTES},
 b AS (SELECT sale_id, CAST(coalesce(sum(item_total), 0) AS DECIMAL(14,2)) AS ls, count(*) AS n FROM sale_items_raw
       GROUP BY sale_id),
 j AS (SELECT m.sale_id, m.subtotal, m.total, m.tax, b.ls, b.n,
-             CAST(b.ls + round(b.ls * 0.0825, 2) AS DECIMAL(14,2)) AS lt
+             CAST(round(b.ls * 0.0825, 2) AS DECIMAL(14,2)) AS line_tax
       FROM merged_sales m LEFT JOIN b USING (sale_id)),
 s AS (SELECT *, CASE WHEN n IS NULL THEN 'no_lines'
                      WHEN subtotal IS NULL OR subtotal <> ls THEN 'subtotal_mismatch'
-                     WHEN total IS NULL OR tax IS NULL OR total <> lt THEN 'total_mismatch' END AS status FROM j)
+                     WHEN total IS NULL OR tax IS NULL OR tax <> line_tax OR total <> ls + line_tax THEN 'total_mismatch' END AS status FROM j)
 SELECT sale_id, status, CAST(subtotal AS DECIMAL(14,2)) AS stated_subtotal, CAST(ls AS DECIMAL(14,2)) AS line_subtotal,
        CAST(subtotal - ls AS DECIMAL(14,2)) AS subtotal_diff
 FROM s WHERE status IS NOT NULL"""
@@ -28,28 +28,28 @@ SELECT * FROM g WHERE id_count >= 2
 """
 
 
-def _pk(report: str, table: str, key: tuple[str, ...]) -> str:
+def _pk(table: str, key: tuple[str, ...]) -> str:
     parts = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in key)
     nulls = " OR ".join(f"{k} IS NULL" for k in key)
     cols = ", ".join(key)
     return (
-        f"SELECT '{report}' AS table_name, {parts} AS key_value, count(*) AS row_count FROM {table} "
+        f"SELECT '{table}' AS table_name, {parts} AS key_value, count(*) AS row_count FROM {table} "
         f"GROUP BY {cols} HAVING count(*) > 1 OR bool_or({nulls})"
     )
 
 
 PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    _pk(r, t, k)
-    for r, t, k in (
-        ("departments", "departments", ("dept_id",)),
-        ("warehouses", "warehouses", ("warehouse_id",)),
-        ("suppliers", "suppliers", ("supplier_id",)),
-        ("products", "products", ("product_id",)),
-        ("customers", "customers", ("customer_id",)),
-        ("employees", "employees", ("employee_id",)),
-        ("inventory_transactions", "inventory_transactions", ("transaction_id",)),
-        ("sales_fact", "sales_raw", ("sale_id",)),
-        ("sales_items", "sale_items_raw", ("sale_id", "product_id")),
+    _pk(t, k)
+    for t, k in (
+        ("departments", ("dept_id",)),
+        ("warehouses", ("warehouse_id",)),
+        ("suppliers", ("supplier_id",)),
+        ("products", ("product_id",)),
+        ("customers", ("customer_id",)),
+        ("employees", ("employee_id",)),
+        ("inventory_transactions", ("transaction_id",)),
+        ("sales_raw", ("sale_id",)),
+        ("sale_items_raw", ("sale_id", "product_id")),
     )
 )
 

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from storeledger.operators import quality as Q
+from storeledger.plans.quality import sale_total_reconciliation
 
 
 def _tables(spark):
@@ -57,3 +58,25 @@ def test_absent_column_gets_default_and_explicit_null_stays(spark, tmp_path):
     null_flag = spark.createDataFrame([("P1", "Lamp", Decimal("1.00"), None)], "product_id string, name string, price decimal(12,2), is_active boolean")
     assert wh.write(null_flag, "products", mode="overwrite").first().is_active is None
     assert wh.read("products").first().product_id == "P1"
+
+
+def test_key_faults_carry_the_names_of_the_landed_tables(spark):
+    sales = spark.createDataFrame([("S1",), ("S1",), (None,)], "sale_id string")
+    items = spark.createDataFrame([("S1", "P1"), ("S1", "P1"), ("S1", None)], "sale_id string, product_id string")
+    tables = {"sales_raw": sales, "sale_items_raw": items}
+    got = {tuple(r) for r in Q.primary_key_violations(tables).collect()}
+    assert got == {("sales_raw", "S1", 2), ("sales_raw", "", 1), ("sale_items_raw", "S1|P1", 2), ("sale_items_raw", "S1|", 1)}
+
+
+def test_a_wrong_tax_is_found_when_the_total_is_right(spark, tmp_path):
+    sales = [("right", "8.25", "108.25"), ("tax", "8.20", "108.25"), ("total", "8.25", "108.20"), ("no_tax", None, "108.25")]
+    columns = "sale_id string, customer_id string, employee_id string, sale_date date, sale_time string, dept_id int, subtotal decimal(12,2), "
+    columns += "tax decimal(12,2), total decimal(12,2), payment_method string, store_id string, register_id string, items_count int"
+    money = lambda x: None if x is None else Decimal(x)
+    rows = [(s, None, None, dt.date(2024, 1, 1), "10:00:00", 1001, Decimal(100), money(tax), money(total), None, None, None, None) for s, tax, total in sales]
+    lines = [(s, "P1", 1, Decimal(100), None, Decimal(100)) for s, _, _ in sales]
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "sales_raw.parquet"))
+    items = "sale_id string, product_id string, quantity int, unit_price decimal(12,2), discount_percent decimal(5,2), item_total decimal(12,2)"
+    spark.createDataFrame(lines, items).write.parquet(str(tmp_path / "sale_items_raw.parquet"))
+    got = {(r.sale_id, r.status) for r in sale_total_reconciliation(spark, str(tmp_path)).collect()}
+    assert got == {(s, "total_mismatch") for s in ("tax", "total", "no_tax")}
