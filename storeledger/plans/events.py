@@ -181,7 +181,7 @@ def stream_drain_on_idle(spark: SparkSession, root: str, idle_seconds: float = D
     res = run_until_idle(q, idle_seconds=idle_seconds)
     headers = ingest.read("headers").count()
     return spark.createDataFrame(
-        [(res.reason, res.batches, res.input_rows, float(idle_seconds), headers)],
+        [(res.reason, res.batches, ingest.events_seen, float(idle_seconds), headers)],
         "stop_reason string, batches bigint, input_rows bigint, idle_seconds double, headers_stored bigint",
     )
 

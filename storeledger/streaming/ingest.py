@@ -19,9 +19,12 @@ effectively exactly-once.
 
 A sale is accepted from its event with the smallest offset, unless it is
 stored already, by an earlier micro-batch, another stream or a batch load.
-Stored keys are looked up with a broadcast semi-join of the micro-batch's
-keys, restricted to the batch's key range so that Parquet statistics skip
-files of unrelated ranges.
+The stream's own sales are remembered in Spark's keyed state store: the stream
+carries one more row for each sale id that it meets for the first time, so a
+micro-batch costs the same however many sales are stored.  Sales of batch loads
+and of other streams are looked up in their tables, with a broadcast semi-join
+restricted to the micro-batch's key range so that Parquet statistics skip files
+of unrelated ranges.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from storeledger.common import run_concurrently, table_exists
+from storeledger.common import child_names, default_conf, run_concurrently, table_exists
 from storeledger.operators import events as E
 
 HEADER_OUT = E.HEADER_COLUMNS
@@ -53,6 +56,20 @@ STORED_SCHEMAS = {
     ),
 }
 
+#: Set on the rows that tell of a sale id met for the first time, and on no event.
+NEW_SALE = "new_sale_id"
+
+#: Keeps state on local disk, and only its changes in the checkpoint, so it may outgrow memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def with_new_sales(topic_stream: DataFrame) -> DataFrame:
+    """The decoded events of a topic stream, and a row with ``NEW_SALE`` for each sale id without an earlier valid event."""
+    decoded = E.decode_events(topic_stream)
+    sale_id = F.try_variant_get("v", "$.sale_id", "string").alias(NEW_SALE)
+    return decoded.unionByName(E.valid_events(decoded).select(sale_id).dropDuplicates([NEW_SALE]), allowMissingColumns=True)
+
 
 class InjectedFailure(RuntimeError):
     """Raised on purpose between two writes of a micro-batch (failure drills)."""
@@ -101,6 +118,7 @@ class SaleEventIngest:
         self.spark = spark
         self.root = out_root.rstrip("/")
         self.opt = options or IngestOptions()
+        self.events_seen = 0
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -152,25 +170,41 @@ class SaleEventIngest:
 
     # -- one micro-batch -------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int, stream_id: str = "direct") -> None:
-        """Apply one micro-batch; calling it again with the same ids replaces what it wrote."""
+        """Apply one micro-batch of topic records; calling it again with the same ids replaces what it wrote.
+
+        Without a stream there is no state, so earlier sales are looked up in the stored headers.
+        """
         decoded = E.decode_events(batch).persist()
         try:
-            sid = F.when(F.col("reason").isNull(), F.try_variant_get("v", "$.sale_id", "string"))
-            bounds = decoded.agg(
-                F.count(F.lit(1)).alias("n"),
-                F.min(sid).alias("lo"),
-                F.max(sid).alias("hi"),
-                F.sum(F.octet_length("payload")).alias("payload_bytes"),
-            ).first()
-            if bounds is None or bounds["n"] == 0:
-                return
-            self.opt.batches_seen.append(batch_id)
-            if self.opt.view_name:
-                decoded.createOrReplaceTempView(self.opt.view_name)
-            self._process(decoded, MicroBatch(stream_id, batch_id), bounds)
+            self._apply(decoded, None, MicroBatch(stream_id, batch_id))
         finally:
             decoded.unpersist()
 
+    def _apply_stateful(self, batch: DataFrame, mb: MicroBatch) -> None:
+        """Apply one micro-batch of ``with_new_sales``, which is evaluated once."""
+        rows = batch.persist()
+        try:
+            decoded = rows.where(F.col(NEW_SALE).isNull()).drop(NEW_SALE)
+            self._apply(decoded, rows.where(F.col(NEW_SALE).isNotNull()).select(F.col(NEW_SALE).alias("sale_id")), mb)
+        finally:
+            rows.unpersist()
+
+    def _apply(self, decoded: DataFrame, new_sales: DataFrame | None, mb: MicroBatch) -> None:
+        sid = F.when(F.col("reason").isNull(), F.try_variant_get("v", "$.sale_id", "string"))
+        bounds = decoded.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(sid).alias("lo"),
+            F.max(sid).alias("hi"),
+            F.sum(F.octet_length("payload")).alias("payload_bytes"),
+        ).first()
+        if bounds is None or bounds["n"] == 0:
+            return
+        self.opt.batches_seen.append(mb.batch_id)
+        self.events_seen += int(bounds["n"])
+        if self.opt.view_name:
+            decoded.createOrReplaceTempView(self.opt.view_name)
+        self._process(decoded, new_sales, mb, bounds)
+
     def _keys_join(self, keys: DataFrame, n: int) -> DataFrame:
         """The micro-batch's keys for a semi-join against stored keys.
 
@@ -179,13 +213,19 @@ class SaleEventIngest:
         """
         return F.broadcast(keys) if n <= self.opt.broadcast_key_limit else keys
 
-    def _process(self, decoded: DataFrame, mb: MicroBatch, bounds) -> None:
+    def _process(self, decoded: DataFrame, new_sales: DataFrame | None, mb: MicroBatch, bounds) -> None:
         valid = E.valid_events(decoded).withColumn("sale_id", F.try_variant_get("v", "$.sale_id", "string"))
         ranked = E.first_per_sale(valid).persist()
         firsts = ranked.where("first_of_sale").select("sale_id")
 
         n = int(bounds["n"])
-        seen = self._stored_sales(firsts, mb, n, bounds["lo"], bounds["hi"]).withColumn("_seen", F.lit(True))
+        seen = self._stored_sales(firsts, new_sales is not None, mb, n, bounds["lo"], bounds["hi"])
+        if new_sales is not None:
+            earlier = firsts.join(self._keys_join(new_sales, n), "sale_id", "left_anti")
+            seen = earlier if seen is None else earlier.union(seen).distinct()
+        elif seen is None:
+            seen = firsts.limit(0)
+        seen = seen.withColumn("_seen", F.lit(True))
         # seen holds at most the batch's own keys, so it is as small as the micro-batch.
         flagged = ranked.join(self._keys_join(seen, n), "sale_id", "left").withColumn(
             "_accepted", F.col("first_of_sale") & F.col("_seen").isNull()
@@ -253,17 +293,26 @@ class SaleEventIngest:
         ranked.unpersist()
         flagged.unpersist()
 
-    def _stored_sales(self, firsts: DataFrame, mb: MicroBatch, n: int, lo, hi) -> DataFrame:
-        """Which of the micro-batch's sales are stored: by other micro-batches or by batch loads."""
-        stored = [d.select("sale_id") for d in (self._stored("headers", mb), self.opt.known_sales) if d is not None]
+    def _stored_sales(self, firsts: DataFrame, own_in_state: bool, mb: MicroBatch, n: int, lo, hi) -> DataFrame | None:
+        """Which of the micro-batch's sales are stored by batch loads or by micro-batches that the state does not cover."""
+        stored = [] if self.opt.known_sales is None else [self.opt.known_sales.select("sale_id")]
+        headers = None
+        if not own_in_state:
+            headers = self._stored("headers", mb)
+        elif others := [name for name in child_names(self.spark, self.path("headers")) if name.startswith("stream_id=") and name != mb.folder.split("/")[0]]:
+            reader = self.spark.read.schema(STORED_SCHEMAS["headers"]).option("basePath", self.path("headers"))
+            headers = reader.parquet(*[f"{self.path('headers')}/{name}" for name in others])
+        if headers is not None:
+            stored.append(headers.select("sale_id"))
         if not stored or lo is None:
-            return self.spark.createDataFrame([], "sale_id string")
+            return None
         candidates = reduce(DataFrame.union, stored).where(F.col("sale_id").between(lo, hi))
         return candidates.join(self._keys_join(firsts, n), "sale_id", "left_semi").distinct()
 
     def _merge_into_sales_fact(self, headers: DataFrame, mb: MicroBatch, n: int) -> None:
         root = self.opt.sales_fact_root
-        existing = self.spark.read.parquet(root).where(F.col("load_id") != mb.load_id)
+        # A sale is accepted once in a stream, so only other loads can hold it.
+        existing = self.spark.read.parquet(root).where(~F.col("load_id").startswith(f"stream-{mb.stream_id}-"))
         keys = self._keys_join(headers.select("sale_id"), n)
         present = existing.select("sale_id").join(keys, "sale_id", "left_semi").distinct()
         new_rows = headers.join(present, "sale_id", "left_anti").select(*HEADER_OUT)
@@ -278,20 +327,24 @@ class SaleEventIngest:
         processing_time: str | None = None,
         query_name: str | None = None,
     ) -> StreamingQuery:
-        """Start the ingest.  Its stream id is the query's id, which a restart from ``checkpoint`` keeps."""
+        """Start the ingest.  Its stream id is the query's id, which a restart from ``checkpoint`` keeps.
+
+        The ids of accepted sales are kept in RocksDB unless the session names another state store.
+        """
         stream_id: Future[str] = Future()
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            self.process_batch(batch, batch_id, stream_id.result())
+            self._apply_stateful(batch, MicroBatch(stream_id.result(), batch_id))
 
-        writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+        writer = with_new_sales(stream).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif processing_time:
             writer = writer.trigger(processingTime=processing_time)
-        query = writer.start()
+        with default_conf(self.spark, STATE_STORE, ROCKSDB_STATE_STORE):  # a query keeps the settings that it starts with
+            query = writer.start()
         stream_id.set_result(str(query.id))
         return query
 
