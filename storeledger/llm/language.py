@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,8 +28,8 @@ CHUNK = 1 << 18
 
 @functools.cache
 def letter_table() -> np.ndarray:
-    """Each code point below 0x30000 as itself if it is a letter, else as a space."""
-    return np.array([c if chr(c).isalpha() else SPACE for c in range(0x30000)], np.uint32)
+    """Each code point as itself if it is a letter, else as a space."""
+    return np.array([c if chr(c).isalpha() else SPACE for c in range(sys.maxunicode + 1)], np.uint32)
 
 
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +38,7 @@ def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     for at in range(0, len(text), CHUNK):
         piece = f" {text[at : at + CHUNK + 2]} " if at == 0 else text[at : at + CHUNK + 2] + " "
         points = np.frombuffer(piece.lower().encode("utf-32-le", "replace"), np.uint32)
-        letters = letter_table()[np.minimum(points, 0x2FFFF)]
+        letters = letter_table()[points]
         a, b, c = letters[:-2], letters[1:-1], letters[2:]
         mixed = (a * np.uint32(0x9E3779B1) ^ b * np.uint32(0x85EBCA77) ^ c * np.uint32(0xC2B2AE3D)) >> np.uint32(17)
         counts += np.bincount(mixed[(b != SPACE)], minlength=BUCKETS)
@@ -92,15 +93,16 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 4000, smoothing: flo
     """Learn trigram distributions from the whole texts of rows with a non-null ``lang``.
 
     About ``docs_per_language`` documents of each language are used, chosen by a
-    hash of the text, which bounds the cost of fitting however large the table.
+    hash of their id and text, which bounds the cost of fitting however large the
+    table, and however many copies of one text it holds.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
     sizes = {r["lang"]: r["count"] for r in docs.where("lang IS NOT NULL").groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS)))
     wanted = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < wanted[F.col("lang")] * 1_000_000)
+    sample = labelled.where(F.pmod("draw", F.lit(1_000_000)) < wanted[F.col("lang")] * 1_000_000).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
