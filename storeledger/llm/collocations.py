@@ -83,13 +83,14 @@ def in_slots(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Phrases]]:
     """The rows of ``lang, text`` batches by language, in parts of bounded size (or of one text)."""
     for batch in batches:
-        langs = batch.column(0).dictionary_encode()
-        for number, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch.column(1).filter(pc.equal(langs.indices, number))
-            sizes = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // CHUNK_BYTES
-            edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-            for start, end in zip(edges, edges[1:], strict=False):
-                yield lang, Phrases(lang, texts[start:end].to_pylist())
+        sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)) // CHUNK_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
+        for start, end in zip(edges, edges[1:], strict=False):
+            by_lang: dict[str, list[bytes]] = {}
+            for lang, text in zip(*[c.slice(start, end - start).to_pylist() for c in batch.columns], strict=True):
+                by_lang.setdefault(lang, []).append(text)
+            for lang, texts in by_lang.items():
+                yield lang, Phrases(lang, texts)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
