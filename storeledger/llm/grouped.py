@@ -18,12 +18,16 @@ def runs_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         keys = batch.column(0).to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-        for start, end in zip(edges, edges[1:], strict=False):
-            if held and held[0].column(0)[0].as_py() != keys[start]:
-                yield from _joined(held)
-                held = []
-            held.append(batch.slice(start, end - start))
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
+        if held and held[0].column(0)[0].as_py() != keys[0]:
+            yield from _joined(held)
+            held = []
+        held.append(batch.slice(0, edges[1]))
+        if len(edges) > 2:  # the first run has ended, the last one may go on
+            yield from _joined(held)
+            for i in np.flatnonzero(np.diff(edges[1:-1]) > 1) + 1:
+                yield batch.slice(edges[i], edges[i + 1] - edges[i])
+            held = [batch.slice(edges[-2])]
     yield from _joined(held)
 
 

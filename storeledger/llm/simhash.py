@@ -1,13 +1,13 @@
 """Near-duplicate documents by SimHash, with every pair within a bit distance found.
 
-A fingerprint is cut into blocks, and each block has a covering code: a set of
-anchors such that every value lies within the code's radius of one.  A
-fingerprint has its home at the nearest anchor of each block and also visits
-every anchor within radius plus the block's share of the allowed distance.  Two
-fingerprints within the allowed distance differ in some block by no more than
-its share, so one of them visits the other's home there, and comparing homes
-with visitors at each anchor misses no pair.  Crowded anchors are split into
-cells of bounded size.
+A fingerprint is cut into three blocks, and each block has a covering code: a set
+of values such that every value lies within the code's radius of one.  The
+anchors are pairs of code values, for every two of the blocks.  Two fingerprints
+within the allowed distance differ little in some pair of blocks, and halfway
+between them lies a point that is half as far from both.  So every fingerprint
+goes to all anchors within radius plus half of that distance, and comparing those
+that meet at an anchor misses no pair.  There are so many anchors that unrelated
+fingerprints hardly meet.  Crowded anchors are split into cells of bounded size.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from storeledger.operators.components import connected_components
 
 BITS = 64
 SEED = 42
-#: Rows of one role that meet in a cell.
+#: Fingerprints that are compared with as many others in one cell.
 CELL_ROWS = 8192
 
 
@@ -68,30 +68,32 @@ def fingerprints(docs: DataFrame, shingle_words: int, *keys: str) -> DataFrame:
 class CoveringCode:
     """A linear code over ``len(checks)`` bits, given by the check value of each single bit.
 
-    Values with equal check values differ by a codeword, so the anchors near a
+    Values with equal check values differ by a codeword, so the codewords near a
     value are the value itself changed by each light pattern of its check value.
     """
 
-    def __init__(self, checks: list[int], radius: int, share: int):
+    def __init__(self, checks: list[int], radius: int, reach: int):
         self.checks, self.bits = checks, len(checks)
+        self.layers = []
         by_check: list[list[int]] = [[] for _ in range(1 << max(checks).bit_length())]
-        for weight in range(radius + share + 1):
+        for weight in range(radius + reach + 1):
             for places in combinations(range(self.bits), weight):
-                check = functools.reduce(lambda x, i: x ^ checks[i], places, 0)
-                by_check[check].append(sum(1 << i for i in places))
-        self.sizes = np.array([len(p) for p in by_check])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.patterns = np.array([p for patterns in by_check for p in patterns])
-
-    def near(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index of the value, anchor, and whether it is the value's home, for all anchors in reach."""
+                by_check[functools.reduce(lambda x, i: x ^ checks[i], places, 0)].append(sum(1 << i for i in places))
+            if weight >= radius:
+                sizes = np.array([len(p) for p in by_check])
+                self.layers.append((sizes, np.cumsum(sizes) - sizes, np.array([p for patterns in by_check for p in patterns], np.int64)))
+                by_check = [[] for _ in by_check]
+
+    def near(self, values: np.ndarray, layer: int) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the value, in order, and codeword, for codewords at distance radius + ``layer`` (in layer 0 also nearer ones)."""
         check = np.zeros(len(values), np.int64)
         for i, c in enumerate(self.checks):
             check ^= c * (values >> i & 1)
-        sizes = self.sizes[check]
+        all_sizes, starts, patterns = self.layers[layer]
+        sizes = all_sizes[check]
         which = np.repeat(np.arange(len(values)), sizes)
         nth = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return which, values[which] ^ self.patterns[self.starts[check][which] + nth], nth == 0
+        return which, values[which] ^ patterns[starts[check][which] + nth]
 
 
 def golay_checks() -> list[int]:
@@ -103,61 +105,74 @@ def golay_checks() -> list[int]:
     return checks
 
 
+def reach_of(max_distance: int) -> int:
+    """Half of what two fingerprints can differ by in the two blocks where they differ least, rounded up."""
+    return (2 * max_distance // 3 + 1) // 2
+
+
 @functools.cache
-def block_codes(max_distance: int) -> tuple[CoveringCode, ...]:
-    """Codes for blocks of 23, 23 and 18 bits whose shares, each plus one, exceed ``max_distance`` together."""
-    spare = max(0, max_distance - 2)
+def block_codes(reach: int) -> tuple[CoveringCode, ...]:
+    """Codes for blocks of 23, 23 and 18 bits; every value of the last is an anchor."""
     golay = golay_checks()
-    return CoveringCode(golay, 3, spare - spare // 2), CoveringCode(golay, 3, spare // 2), CoveringCode([0] * 18, 0, 0)
+    return CoveringCode(golay, 3, reach), CoveringCode(golay, 3, reach), CoveringCode([0] * 18, 0, reach)
+
+
+def anchors_of(prints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index of the fingerprint and anchor, for all anchors that a fingerprint goes to."""
+    reach, codes, shift, near = reach_of(max_distance), block_codes(reach_of(max_distance)), 0, []
+    for code in codes:
+        near.append([code.near(prints >> shift & (1 << code.bits) - 1, layer) for layer in range(reach + 1)])
+        shift += code.bits
+    for pair, (first, second) in enumerate(combinations(range(len(codes)), 2)):
+        for i, j in ((i, j) for i in range(reach + 1) for j in range(reach + 1 - i)):
+            (which, a), (other, b) = near[first][i], near[second][j]
+            sizes = np.bincount(other, minlength=len(prints))
+            starts, each = np.cumsum(sizes) - sizes, sizes[which]
+            nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+            partner = np.repeat(starts[which], each) + nth
+            yield np.repeat(which, each), pair << 46 | np.repeat(a, each) << 23 | b[partner]
 
 
 def at_anchors(prints: DataFrame, max_distance: int) -> DataFrame:
-    """``anchor, home, fingerprint, node``: each fingerprint at its homes and at the anchors it visits."""
+    """``anchor, fingerprint, node``: each fingerprint at all its anchors."""
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints, nodes = (batch.column(i).to_numpy() for i in (0, 1))
-            shift = 0
-            for number, code in enumerate(block_codes(max_distance)):
-                values = prints >> shift & (1 << code.bits) - 1
-                shift += code.bits
-                which, anchors, nearest = code.near(values)
-                for home, chosen in ((True, nearest), (False, slice(None))):
-                    at = which[chosen]
-                    columns = anchors[chosen] | number << 32, np.full(len(at), home), prints[at], nodes[at]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "home", "fingerprint", "node"])
-
-    return prints.select("fingerprint", "node").mapInArrow(
-        replicate, "anchor long, home boolean, fingerprint long, node long"
-    )
+            for which, anchors in anchors_of(prints, max_distance):
+                columns = anchors, prints[which], nodes[which]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "fingerprint", "node"])
+
+    return prints.select("fingerprint", "node").mapInArrow(replicate, "anchor long, fingerprint long, node long")
 
 
 def in_cells(rows: DataFrame) -> DataFrame:
-    """Split anchors with many rows: homes and visitors are dealt out, and each part of one meets each of the other."""
-    sizes = rows.groupBy("anchor").agg(F.count_if("home").alias("homes"), F.count_if(~F.col("home")).alias("visitors"))
-    crowded = sizes.where((F.col("homes") > CELL_ROWS) | (F.col("visitors") > CELL_ROWS)).select(
-        "anchor", *[F.ceil(F.greatest(F.col(c), F.lit(1)) / CELL_ROWS).cast("int").alias(c) for c in ("homes", "visitors")]
-    )
-    own = lambda parts: F.array(F.pmod(F.xxhash64("fingerprint"), F.coalesce(parts, F.lit(1))).cast("int"))
-    all_of = lambda parts: F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1)
-    homes, visitors = F.col("homes"), F.col("visitors")
-    dealt = (
-        rows.join(crowded, "anchor", "left")
-        .withColumn("h", F.explode(F.when(F.col("home"), own(homes)).otherwise(all_of(homes))))
-        .withColumn("v", F.explode(F.when(F.col("home"), all_of(visitors)).otherwise(own(visitors))))
+    """Split anchors with many rows into parts, and let every part meet every other one in a cell of its own.
+
+    ``side`` is null where all rows of a cell are compared, else it tells the two parts apart.
+    """
+    parts = F.ceil(F.col("n") / CELL_ROWS).cast("int").alias("parts")
+    crowded = rows.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CELL_ROWS).select("anchor", parts)
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
+    others = F.sequence(F.lit(0), F.col("parts") - 1)
+    # The part itself, then each other part, in the cell of the smaller and the larger number.
+    meetings = F.transform(
+        others, lambda p: F.struct(F.least(own, p).alias("a"), F.greatest(own, p).alias("b"), F.when(own != p, own < p).alias("side"))
     )
-    return dealt.select(F.xxhash64("anchor", "h", "v").alias("cell"), "home", "fingerprint", "node")
+    alone = F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b"), F.lit(None).cast("boolean").alias("side")))
+    dealt = rows.join(crowded, "anchor", "left").select("*", F.inline(F.when(F.col("parts").isNull(), alone).otherwise(meetings)))
+    return dealt.select(F.xxhash64("anchor", "a", "b").alias("cell"), "side", "fingerprint", "node")
 
 
-def spanning_links(homes: np.ndarray, visitors: np.ndarray, home_nodes, visitor_nodes, max_distance: int) -> Iterator[tuple]:
+def spanning_links(some: np.ndarray, others: np.ndarray, some_nodes, other_nodes, max_distance: int) -> Iterator[tuple]:
     """Links that connect all that is within ``max_distance``; far fewer than the close pairs in a dense cell."""
-    label, step = np.arange(len(visitors)), max(1, (1 << 20) // len(visitors))
-    for at in range(0, len(homes), step):
-        part = homes[at : at + step, None]
-        close = (np.bitwise_count(part ^ visitors) <= max_distance) & (part != visitors)
+    label, step = np.arange(len(others)), max(1, (1 << 20) // len(others))
+    for at in range(0, len(some), step):
+        part = some[at : at + step, None]
+        close = (np.bitwise_count(part ^ others) <= max_distance) & (part != others)
         for i in np.flatnonzero(close.any(axis=1)):
             roots = np.unique(label[close[i]])
-            yield from ((home_nodes[at + i], visitor_nodes[r]) for r in roots)
+            yield from ((some_nodes[at + i], other_nodes[r]) for r in roots)
             if len(roots) > 1:
                 label[np.isin(label, roots)] = roots[0]
 
@@ -167,13 +182,13 @@ def links_within(prints: DataFrame, max_distance: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in runs_of_rows(batches):
-            home = cell.column(1).to_numpy(zero_copy_only=False)
-            if home.any() and not home.all():
-                bits, nodes = cell.column(2).to_numpy().view(np.uint64), cell.column(3).to_numpy()
-                found = list(spanning_links(bits[home], bits[~home], nodes[home], nodes[~home], max_distance))
-                if found:
-                    a, b = zip(*found, strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            side = cell.column(1).to_numpy(zero_copy_only=False)
+            bits, nodes = cell.column(2).to_numpy().view(np.uint64), cell.column(3).to_numpy()
+            one, other = (side == True, side == False) if cell.column(1).null_count == 0 else (slice(None),) * 2
+            found = list(spanning_links(bits[one], bits[other], nodes[one], nodes[other], max_distance)) if len(bits[other]) else []
+            if found:
+                a, b = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     rows = in_cells(at_anchors(prints, max_distance))
     return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
