@@ -12,7 +12,7 @@ from storeledger.operators import assignment as AS
 from storeledger.operators import dimensions as D
 from storeledger.operators.ordering import count_strictly_below, dense_positions
 from storeledger.operators.sessions import sessionize
-from storeledger.operators.surrogate import assign_surrogate_ids
+from storeledger.operators.surrogate import assign_surrogate_ids, largest_id
 
 
 def test_sessions_match_a_sequential_walk(spark):
@@ -56,14 +56,12 @@ def test_dense_positions_and_strict_counts(spark):
         assert res[i] == ((sum(x < v for x in nn), len(nn)) if v is not None else (None, None))
 
 
-def test_surrogate_ids_follow_the_order_and_split_large_groups(spark, monkeypatch):
-    import storeledger.operators.surrogate as S
-
-    monkeypatch.setattr(S, "ID_CHUNK", 3)
+def test_surrogate_ids_follow_the_order_and_continue(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["a", "b", None]), rng.choice([1, 2, None])) for _ in range(200)]
     out = assign_surrogate_ids(spark.createDataFrame(rows, "k string, q int"), ["k", "q"], start=10).collect()
     assert sorted(r.sale_item_id for r in out) == list(range(11, 211))
+    assert largest_id(spark.createDataFrame(out)) == 210 and largest_id(spark.createDataFrame(out).limit(0)) == 0
 
     def nulls_first(t):
         return ((t[0] is not None, t[0] or ""), (t[1] is not None, t[1] or 0))
