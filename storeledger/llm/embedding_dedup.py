@@ -1,19 +1,19 @@
 """Near-duplicate vectors by NN-descent, with every link counted.
 
-Each vector starts with neighbours from random hyperplane buckets.  Then its
-neighbours' neighbours are tried, and the closest ones replace worse neighbours,
-round by round.  Pairs above the threshold are links, and links make components.
+Each vector starts with neighbours from a few random buckets, which hold
+only part of its close ones.  Then its neighbours' neighbours are tried, and
+the closest ones replace worse neighbours, round by round, until few lists change.
+Pairs above the threshold are links, and links make components.
 A vector in a large group of near copies has more links than its neighbour list
 has room for: such a list is enlarged to the whole component, inside which all
 pairs are compared in blocks, so link counts are exact there.  An audit compares
 a new sample of vectors with all others and adds the links it finds.  If links
-between components turn up too often, another set of buckets and rounds improves
-the neighbours further, until an audit passes.
+between components turn up too often, more buckets and rounds improve the
+neighbours further, until an audit passes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -41,15 +41,15 @@ def _pairs(a, b, similarity) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(similarity)], ["a", "b", "similarity"])
 
 
-def hyperplane_buckets(vectors: DataFrame, threshold: float, seed: int, missed: float = 0.001) -> DataFrame:
-    """``bucket, node, embedding``: each vector once for each of several sets of random hyperplanes.
+def starting_buckets(vectors: DataFrame, sets: int, seed: int) -> DataFrame:
+    """``bucket, node, embedding``: each vector once for each of ``sets`` sets of buckets.
 
-    A group of n vectors gets enough planes to leave about ``BUCKET`` / 4 in a bucket,
-    and enough sets that a pair at the threshold shares a bucket but for a chance of
-    ``missed``.  Buckets that are crowded all the same are dealt out by a hash that
-    differs from set to set.
+    The first set deals vectors out at random, so that buckets of the other sets are
+    connected and neighbours' neighbours lead from one to the next.
+    The others go by random hyperplanes, enough to leave about ``BUCKET`` / 4 of a
+    group in a bucket.  Buckets that are crowded are dealt out by a hash that differs
+    from set to set.
     """
-    agree = 1 - math.acos(threshold) / math.pi
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,9 +58,9 @@ def hyperplane_buckets(vectors: DataFrame, threshold: float, seed: int, missed:
                 at = np.flatnonzero((planes_of == planes) & (batch.column(4).to_numpy() == size))
                 part = batch.take(pa.array(at))
                 rows = unit_vectors(part.column(1))
-                for number in range(math.ceil(math.log(missed) / math.log1p(-min(agree**planes, 0.999)))):
+                for number in range(sets):
                     normals = np.random.default_rng([seed, number, size]).standard_normal((size, planes))
-                    codes = (rows @ normals > 0) @ (1 << np.arange(planes))
+                    codes = (rows @ normals > 0) @ (1 << np.arange(planes)) * (number > 0)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(groups[at]), pa.array(codes), pa.array(np.full(len(at), number)), *part.columns[:2]],
                         ["group", "code", "number", "node", "embedding"],
@@ -71,7 +71,7 @@ def hyperplane_buckets(vectors: DataFrame, threshold: float, seed: int, missed:
     dealt = rows.mapInArrow(deal, "group long, code long, number long, node long, embedding array<float>")
     key = ["group", "code", "number"]
     crowded = dealt.groupBy(*key).count().where(F.col("count") > BUCKET)
-    part = F.pmod(F.xxhash64("node", "number"), F.coalesce(F.ceil(F.col("count") / BUCKET), F.lit(1)))
+    part = F.pmod(F.xxhash64("node", "number", F.lit(seed)), F.coalesce(F.ceil(F.col("count") / BUCKET), F.lit(1)))
     return dealt.join(crowded, key, "left").select(F.xxhash64(*key, part).alias("bucket"), "node", "embedding")
 
 
@@ -205,11 +205,34 @@ def links_inside(members: DataFrame, threshold: float) -> DataFrame:
     return counted.groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def improved_graph(
+    vectors: DataFrame, graph: DataFrame | None, keep: int, threshold: float, sets: int, rounds: int, seed: int, settled: float = 0.001
+) -> tuple[DataFrame, DataFrame]:
+    """Each vector's ``keep`` closest neighbours so far, and all links met on the way.
+
+    Neighbours from ``sets`` sets of buckets join those of ``graph``.  Then rounds of
+    neighbours' neighbours follow until less than ``settled`` of the entries are new,
+    ``rounds`` at most.
+    """
+    spark, folder = vectors.sparkSession, new_run_dir(vectors.sparkSession, "embedding-graph")
+    links = []
+    for number in range(rounds + 1):
+        groups = neighbourhoods(vectors, graph, keep) if number else starting_buckets(vectors, sets, seed)
+        close_pairs(groups, keep, threshold).write.parquet(f"{folder}/pairs-{number}")
+        pairs = spark.read.schema(PAIRS).parquet(f"{folder}/pairs-{number}")
+        links.append(pairs.where(F.col("similarity") >= threshold).select("a", "b"))
+        closest(pairs if graph is None else pairs.union(graph), keep).write.parquet(f"{folder}/graph-{number}")
+        before, graph = graph, spark.read.schema(PAIRS).parquet(f"{folder}/graph-{number}")
+        if number and graph.join(before, ["a", "b"], "left_anti").count() <= settled * graph.count():
+            break
+    return graph, reduce(DataFrame.union, links)
+
+
 def near_duplicate_vectors(
     table: DataFrame,
     threshold: float = 0.93,
     neighbours: int = 8,
-    rounds: int = 2,
+    rounds: int = 8,
     recall: float = 0.999,
     audit: int = 500,
     attempts: int = 20,
@@ -236,20 +259,10 @@ def near_duplicate_vectors(
 
     graph, components = None, spark.createDataFrame([], "node long, component long")
     for attempt in range(attempts):
-        found = [components.select(F.col("node").alias("a"), F.col("component").alias("b"))]
-        for number in range(rounds + 1):
-            if number == 0:
-                tried = close_pairs(hyperplane_buckets(vectors, threshold, attempt), neighbours, threshold)
-            else:
-                tried = close_pairs(neighbourhoods(vectors, graph, neighbours), neighbours, threshold)
-            path = f"{folder}/pairs-{attempt}-{number}"
-            tried.write.parquet(path)
-            pairs = spark.read.schema(PAIRS).parquet(path)
-            found.append(pairs.where(F.col("similarity") >= threshold).select("a", "b"))
-            graph = closest(pairs if graph is None else pairs.union(graph), neighbours)
-            graph.write.parquet(f"{folder}/graph-{attempt}-{number}")
-            graph = spark.read.schema(PAIRS).parquet(f"{folder}/graph-{attempt}-{number}")
-        components = connected_components(reduce(DataFrame.union, found))
+        # Twice as many buckets each time, for links that lie far from all others.
+        graph, links = improved_graph(vectors, graph, neighbours, threshold, 2 << min(attempt, 5), rounds, attempt)
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.union(links))
         missed, links = audited_links(vectors, components, threshold, audit, attempt)
         if missed:
             known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))

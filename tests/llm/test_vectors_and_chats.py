@@ -60,6 +60,24 @@ def test_a_search_that_keeps_missing_links_fails(spark, monkeypatch):
         near_duplicate_vectors(table, rounds=0, audit=20, attempts=2)
 
 
+def test_neighbours_of_neighbours_find_what_the_start_misses(spark):
+    # Made-up vectors along a winding path: each is close to the few before and after it.
+    rng = np.random.default_rng(7)
+    steps = rng.standard_normal((6000, 12))
+    rows = np.array([np.convolve(column, np.hanning(30), "valid") for column in steps.T]).T
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    table = spark.createDataFrame([(0, [float(np.float32(x)) for x in row], i, 1) for i, row in enumerate(rows)], "group long, embedding array<float>, node long, copies long").repartition(4)
+    similar = np.float32(rows).astype(float) @ np.float32(rows).astype(float).T
+    np.fill_diagonal(similar, 0)
+    links = {(int(a), int(b)) for a, b in np.argwhere(similar >= 0.93)}
+    recall = {}
+    for rounds in (0, 8):
+        graph, _ = embedding_dedup.improved_graph(table, None, 24, 0.93, 2, rounds, 0)
+        found = {(r["a"], r["b"]) for r in graph.collect()}
+        recall[rounds] = len(found & links) / len(links)
+    assert recall[0] < 0.75 and recall[8] >= 0.999
+
+
 def test_preferences_share_their_longest_prefix(spark):
     rng, rows, expected = random.Random(9), [], {}
     for pair in range(40):
