@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.common import new_run_dir
+from storeledger.common import free_names, new_run_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -99,15 +99,18 @@ def without_positions(lines: Column, positions: Column) -> Column:
     return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
 
 
-def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 4) -> DataFrame:
-    """``docs`` with shared lines taken out of ``text``, plus ``n_lines`` and ``n_dropped``.
+def drop_common_lines(
+    docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 4, counts: tuple[str, str] | None = ("n_lines", "n_dropped")
+) -> DataFrame:
+    """``docs`` with shared lines taken out of ``text``, plus how many lines each text had and how many it lost.
 
     Lines whose keys (see ``line_keys``) have ``min_chars`` characters and occur in
     ``min_docs`` documents stay only in the document with the largest ``doc_id``;
     all other lines stay as they are.  A null text is one empty line.  Rows that
     repeat a ``doc_id`` count as one document, and rows without a ``doc_id`` are
-    passed through.  Other columns are kept; ``n_lines`` and ``n_dropped`` replace
-    columns of those names.
+    passed through.  An empty table gives an empty one.  Other columns are kept,
+    whatever their names, but for those that ``counts`` names; without ``counts``
+    no column is added.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "line-dedup")
@@ -121,19 +124,19 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, b
     for number in range(len(bounds) + 1):
         runs.add_batch(lines.where(F.col("batch") == number))
 
+    doc, copy, positions = free_names(docs, "_doc", "_copy", "_positions")
     dropped = (
         lines.join(runs.common_lines(min_docs), HASH)
         .where(F.col("doc_id") != F.col("keeper"))
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy"))
-        .agg(F.collect_set("pos").alias("_positions"))
+        .groupBy(F.col("doc_id").alias(doc), F.col("copy").alias(copy))
+        .agg(F.collect_set("pos").alias(positions))
     )
-    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_copy"))
+    same = (F.col("doc_id") == F.col(doc)) & (F.xxhash64("text") == F.col(copy))
     # The one-element array gives the split text a name inside the lambda, so it is split once.
-    kept = F.transform(F.array(lines_of(F.col("text"))), lambda all_lines: without_positions(all_lines, F.col("_positions")))
-    return (
-        docs.join(dropped, same, "left")
-        .withColumn("n_lines", F.size(lines_of(F.col("text"))).cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.size("_positions"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("_positions").isNull(), F.col("text")).otherwise(F.array_join(kept[0], "\n")))
-        .drop("_doc", "_copy", "_positions")
-    )
+    kept = F.transform(F.array(lines_of(F.col("text"))), lambda all_lines: without_positions(all_lines, F.col(positions)))
+    found = docs.join(dropped, same, "left")
+    if counts:
+        found = found.withColumn(counts[0], F.size(lines_of(F.col("text"))).cast("long"))
+        found = found.withColumn(counts[1], F.coalesce(F.size(positions), F.lit(0)).cast("long"))
+    text = F.when(F.col(positions).isNull(), F.col("text")).otherwise(F.array_join(kept[0], "\n"))
+    return found.withColumn("text", text).drop(doc, copy, positions)

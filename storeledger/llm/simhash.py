@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.common import new_run_dir
+from storeledger.common import free_names, new_run_dir
 from storeledger.llm.grouped import runs_of_rows
 from storeledger.operators.components import connected_components
 
@@ -215,11 +215,15 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distanc
     """One row of ``docs`` for each near-duplicate group: that with the smallest ``doc_id``, or without one if none has an id.
 
     Groups follow from the texts alone, so different texts under one id, and texts without an id, are kept as any others.
+    Null and empty texts are one group, of repeated rows one stays, and an empty table gives an empty one.  All columns
+    are kept, whatever their names.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "simhash")
     # Hashes of the id and the text name a row; rows alike in both are copies.
-    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_text": F.xxhash64("text")})
-    fingerprints(keyed, shingle_words, "_id", "_text").write.parquet(path)
+    own_id, own_text = free_names(docs, "_id", "_text")
+    keyed = docs.withColumns({own_id: F.xxhash64("doc_id"), own_text: F.xxhash64("text")})
+    hashed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+    fingerprints(hashed, shingle_words, "_id", "_text").write.parquet(path)
     prints = spark.read.schema("doc_id long, fingerprint long, _id long, _text long").parquet(path)
     nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
     components = connected_components(links_within(nodes, max_distance))
@@ -228,7 +232,8 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distanc
     groups = by_print.join(components, by_print["fingerprint"] == components["node"], "left")
     chosen = groups.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first._id", "first._text")
     copies = prints.groupBy("_id", "_text").count()
-    kept = chosen.join(copies, ["_id", "_text"])
-    once = keyed.join(kept.where("count = 1"), ["_id", "_text"], "left_semi")
-    repeated = keyed.join(kept.where("count > 1"), ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"])
-    return once.unionByName(repeated).select(*docs.columns)
+    kept = chosen.join(copies, ["_id", "_text"]).select(F.col("_id").alias(own_id), F.col("_text").alias(own_text), "count")
+    once, repeated = (
+        keyed.join(kept.where(condition).drop("count"), [own_id, own_text], "left_semi") for condition in ("count = 1", "count > 1")
+    )
+    return once.unionByName(repeated.dropDuplicates([own_id, own_text])).select(*docs.columns)
