@@ -112,7 +112,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 4000, smoothing: flo
                 totals.setdefault(lang, np.zeros(BUCKETS, np.int64))[buckets] += counts
         for lang, counts in totals.items():
             buckets = np.flatnonzero(counts)
-            columns = pa.array([lang] * len(buckets)), pa.array(buckets), pa.array(counts[buckets])
+            columns = pa.array([lang] * len(buckets), pa.string()), pa.array(buckets), pa.array(counts[buckets])
             yield pa.RecordBatch.from_arrays(list(columns), ["lang", "bucket", "n"])
 
     counted = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))

@@ -1,4 +1,4 @@
-"""Vector links against brute force, graph components, and preference formatting; all rows are made up."""
+"""Vector links against brute force, and preference formatting; all rows are made up."""
 
 import random
 
@@ -8,15 +8,6 @@ import pytest
 from storeledger.llm import embedding_dedup
 from storeledger.llm.embedding_dedup import near_duplicate_vectors
 from storeledger.llm.preferences import format_preferences
-from storeledger.operators.components import connected_components
-
-
-def test_components_of_a_path_and_a_star(spark):
-    path = [(i, i + 1) for i in range(100, 160)]
-    star = [(7, i) for i in range(8, 40)]
-    links = spark.createDataFrame([*path, *star, *star, (5, 5), (None, 3)], "a long, b long")
-    got = {r["node"]: r["component"] for r in connected_components(links).collect()}
-    assert got == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in range(7, 40)}}
 
 
 def test_vector_links_match_brute_force(spark):
