@@ -30,8 +30,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Strings without white space, and their parts between separators.
 RUN = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
 PART = re.compile(r"[A-Za-z0-9]{12,}")
-#: Characters from which the token test tells random strings from words: joined ones and letters alone need more.
-LONG = 20
+#: Characters from which the token test tells random strings of letters alone, and joined ones, from names and words.
+LETTERS, JOINED = 16, 20
 #: Digests by their length, UUIDs, plain numbers and dates, and names of words joined by separators.
 KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -49,10 +49,10 @@ def random_strings(text: str, encode: Callable[[str], list[int]], max_ratio: flo
 
     A string that does not stand out as a whole is judged by its parts, so that
     words joined to a secret do not hide it.  Random strings need 12 characters
-    if they hold a digit, and ``LONG`` if they are letters alone or joined.
+    if they hold a digit, ``LETTERS`` if they are letters alone, and ``JOINED`` if separators join them.
     """
     for run in RUN.finditer(text):
-        if len(run[0]) >= LONG and not KNOWN.fullmatch(run[0]):
+        if len(run[0]) >= JOINED and not KNOWN.fullmatch(run[0]):
             ratio = len(run[0]) / len(encode(run[0]))
             if ratio <= max_ratio:
                 yield Span("random", *run.span(), 1 / ratio)
@@ -60,7 +60,7 @@ def random_strings(text: str, encode: Callable[[str], list[int]], max_ratio: flo
         uuid_ends = {run.start() + m.end() for m in UUID.finditer(run[0])}
         for part in PART.finditer(text, *run.span()):
             letters = part[0].isalpha()
-            if part.end() in uuid_ends or letters and len(part[0]) < LONG or not letters and KNOWN.fullmatch(part[0]):
+            if part.end() in uuid_ends or letters and len(part[0]) < LETTERS or not letters and KNOWN.fullmatch(part[0]):
                 continue
             # Capitals tokenise badly even in words.
             ratio = max(len(s) / len(encode(s)) for s in ((part[0], part[0].lower()) if letters else (part[0],)))
