@@ -380,14 +380,17 @@ def product_pair_cooccurrence(items: DataFrame, top: int = 1000, seed_items: int
     ranked = pairs.orderBy(F.col("pair_count").desc(), "product_a", "product_b").limit(top)
     ca = item_counts.select(F.col("product_id").alias("product_a"), F.col("c").alias("ca"))
     cb = item_counts.select(F.col("product_id").alias("product_b"), F.col("c").alias("cb"))
-    out = ranked.join(ca, "product_a").join(cb, "product_b")
-    return out.select(
+    out = ranked.join(ca, "product_a").join(cb, "product_b").select(
         "product_a",
         "product_b",
         F.col("pair_count").cast("bigint"),
         (F.col("pair_count") / F.lit(float(n_baskets))).alias("support"),
         (F.col("pair_count") * F.lit(float(n_baskets)) / (F.col("ca").cast("double") * F.col("cb"))).alias("lift"),
     )
+    found = cut_lineage(out)  # ``top`` rows
+    baskets.unpersist()
+    item_counts.unpersist()
+    return found
 
 
 # -- approximate -----------------------------------------------------------

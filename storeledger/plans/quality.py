@@ -54,8 +54,8 @@ def conform_products(spark: SparkSession, root: str, warehouse: Warehouse | None
     wh = warehouse or Warehouse(spark)
     wh.write(checked.where("ok"), "products", mode="overwrite")
     checked.where(~F.col("ok")).write.mode("overwrite").parquet(wh.path("products_quarantine"))
-    out = checked.select("product_id", "ok", "failed")
-    return out
+    checked.unpersist()
+    return checked.select("product_id", "ok", "failed")
 
 
 def sale_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Derived tables kept up to date by the event ingest, one micro-batch at a time.
 
-* Daily metrics: accepted headers are also stored by sale month; after each
-  micro-batch the months it touched are recomputed from those months only
-  and rewritten with dynamic partition overwrite, so other months are
-  untouched and a replay recomputes the same rows.
+* Daily metrics: each micro-batch adds parts that can be summed up, stored by
+  sale month: a day's transactions and sales, and its customers as bitmaps, which
+  keep distinct counts exact.  The months it touched are then put together from
+  their parts, without reading a sale again, and rewritten with dynamic partition
+  overwrite, so other months are untouched and a replay gives the same rows.
 * Hourly store sales: each micro-batch writes additive partial sums per
   (store, clock hour) for sales that arrived at most two hours after their
   sale time, and counts the dropped ones per hour.  The table is the sum of
@@ -36,18 +37,50 @@ def daily_summary(sales: DataFrame, count_type: str = "bigint", money: T.Decimal
     )
 
 
+#: A customer id that is a number, as a bit of a bitmap; other ids are kept as they are.
+NUMBERED_CUSTOMER = "^CUST([0-9]{10})$"
+
+
+def daily_parts(sales: DataFrame) -> DataFrame:
+    """What sales add to their days: ``day_date`` with counts and sums, with bits of customers, or with one customer's id."""
+    dated = sales.where(F.col("sale_date").isNotNull()).withColumnRenamed("sale_date", "day_date")
+    totals = dated.groupBy("day_date").agg(F.count("*").alias("n"), F.sum("total").alias("s"))
+    numbered = F.regexp_extract("customer_id", NUMBERED_CUSTOMER, 1)
+    customers = dated.where("customer_id IS NOT NULL").select("day_date", "customer_id", F.nullif(numbered, F.lit("")).cast("long").alias("number"))
+    bits = (
+        customers.where("number IS NOT NULL")
+        .groupBy("day_date", F.bitmap_bucket_number("number").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+    )
+    others = customers.where("number IS NULL").select("day_date", "customer_id").distinct()
+    return totals.unionByName(bits, allowMissingColumns=True).unionByName(others, allowMissingColumns=True)
+
+
+def summary_of_parts(parts: DataFrame) -> DataFrame:
+    """The same as ``daily_summary`` of all sales behind ``parts``."""
+    merged = parts.groupBy("day_date", "bucket", "customer_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.bitmap_or_agg("bits").alias("bits"))
+    d = merged.groupBy("day_date").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum(F.bitmap_count("bits") + F.col("customer_id").isNotNull().cast("int")).alias("u")
+    )
+    return d.select(
+        "day_date",
+        F.col("n").cast("bigint").alias("transaction_count"),
+        F.col("s").cast(T.DecimalType(16, 2)).alias("total_sales"),
+        ratio_half_up("s", "n", 2, 10).alias("avg_transaction_value"),
+        F.col("u").cast("bigint").alias("unique_customers"),
+    )
+
+
 def refresh_daily_metrics(ingest, headers: DataFrame, mb) -> None:
-    src = ingest.path("metrics_source")
-    rows = headers.where(F.col("sale_date").isNotNull()).select(
-        "sale_date",
-        "customer_id",
-        "total",
-        F.trunc("sale_date", "month").alias("sale_month"),
+    src = ingest.path("metrics_parts")
+    rows = daily_parts(headers).select(
+        "*",
+        F.trunc("day_date", "month").alias("sale_month"),
         F.lit(mb.stream_id).alias("stream_id"),
         F.lit(mb.batch_id).alias("batch_id"),
     )
     # At most one value per calendar month.
-    months = sorted(r["sale_month"] for r in rows.select("sale_month").distinct().collect())
+    months = sorted(r[0] for r in headers.select(F.trunc("sale_date", "month")).distinct().collect() if r[0] is not None)
     if not months:
         return
     (
@@ -57,11 +90,11 @@ def refresh_daily_metrics(ingest, headers: DataFrame, mb) -> None:
         .partitionBy("sale_month", "stream_id", "batch_id")
         .parquet(src)
     )
-    # Recompute every day of the touched months from those months' sales only, and
-    # replace just those months of the metrics table.
+    # Put every day of the touched months together from its parts, and replace just those
+    # months of the metrics table.
     current = ingest.spark.read.parquet(src).where(F.col("sale_month").isin(months))
     (
-        daily_summary(current)
+        summary_of_parts(current)
         .withColumn("day_month", F.trunc("day_date", "month"))
         .repartition("day_month")
         .write.mode("overwrite")

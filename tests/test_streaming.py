@@ -98,6 +98,17 @@ def test_stream_daily_metrics_equal_batch_summary(spark, sf001):
     assert same_rows(streamed, batch)
 
 
+def test_daily_parts_add_up_exactly(spark):
+    # Made-up sales of numbered customers, others, and none.
+    ids = ["CUST0000000000", "CUST0000000001", "CUST0000032768", "CUST0000032769", "CUST9999999999", "guest", "CUST1", None]
+    rows = [(dt.date(2024, 1, 1 + i % 3) if i % 11 else None, ids[i * i % 8], None if i % 7 == 0 else i) for i in range(200)]
+    sales = spark.createDataFrame(rows, "sale_date date, customer_id string, total int").withColumn("total", F.col("total").cast("decimal(12,2)"))
+    from storeledger.streaming.metrics import daily_parts, daily_summary, summary_of_parts
+
+    halves = daily_parts(sales.where("total < 90")).union(daily_parts(sales.where("total >= 90 OR total IS NULL")))
+    assert same_rows(summary_of_parts(halves), daily_summary(sales))
+
+
 def test_watermark_dedup_keeps_one_header_per_sale(spark, sf001):
     from storeledger.streaming.dedup import unique_sales_within_watermark
 
