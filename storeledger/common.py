@@ -27,12 +27,15 @@ def shared_root(spark: SparkSession) -> str:
 
     It is the session's ``spark.checkpoint.dir`` or the checkpoint directory
     already set on its context; a session with neither gets a folder under
-    ``spark.sql.warehouse.dir``, which every executor can reach as well.
+    ``spark.sql.warehouse.dir``.  On a cluster that must not be a local folder,
+    which executors would each have for themselves.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_job_state"
+        if root.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -7,6 +7,7 @@ before any shuffle or join sees it.
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from storeledger.common import bounded_broadcast, cut_lineage
 from storeledger.functions.money import ratio_half_up
 from storeledger.operators.metrics import dated_lines
-from storeledger.operators.ordering import count_strictly_below
+from storeledger.operators.ordering import exclusive_prefix_sum
 
 WALK_IN_CUSTOMER = "CUST0000000000"
 
@@ -56,22 +57,28 @@ def customer_purchase_summary(merged: DataFrame, customers: DataFrame, as_of: st
         "last_purchase",
         F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase")).cast("int").alias("recency_days"),
     )
-    # One row per customer, checkpointed so the three ranks do not each redo the merge.
+    # One row per customer, checkpointed so that neither the counts nor the result redo the merge.
     s = cut_lineage(s)
     buyers = s.where(F.col("purchases") > 0)
-    n = buyers.count()
-    if n == 0:
-        return s.select("*", *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
-
-    def score(worse: str) -> Column:
-        fifth = F.least(F.call_function("div", F.lit(5) * F.col(worse), F.lit(n)) + 1, F.lit(5))
-        return F.when(F.col(worse).isNotNull(), fifth).cast("int")
-
-    b = count_strictly_below(buyers, "last_purchase", "_r", "_rt")
-    b = count_strictly_below(b, "purchases", "_f", "_ft")
-    b = count_strictly_below(b, "spend", "_m", "_mt")
-    scored = b.select("customer_id", score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"))
-    return s.join(scored, "customer_id", "left")
+    measures = {"r_score": F.unix_date("last_purchase"), "f_score": F.col("purchases"), "m_score": F.col("spend")}
+    bounds = quintile_bounds(buyers, {name: value.cast(_dec(20, 2)) for name, value in measures.items()}, buyers.count())
+
+    def score(name: str) -> Column:
+        value = measures[name].cast(_dec(20, 2))
+        reached = reduce(Column.__add__, [(value >= F.lit(bound)).cast("int") for bound in bounds.get(name, [])], F.lit(1))
+        return F.when((F.col("purchases") > 0) & value.isNotNull(), reached).cast("int").alias(name)
+
+    return s.select("*", *[score(name) for name in measures])
+
+
+def quintile_bounds(df: DataFrame, values: dict[str, Column], n: int) -> dict[str, list]:
+    """For each named value where its upper four fifths begin: the smallest values that 1/5, 2/5, ... of ``n`` rows lie below."""
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items()])))
+    counts = stacked.where("value IS NOT NULL").groupBy("name", "value").agg(F.count("*").alias("n"))
+    ranked = exclusive_prefix_sum(counts, ["name"], ["value"], "n", "below")
+    begins = [F.min(F.when(5 * F.col("below") >= fifth * n, F.col("value"))) for fifth in range(1, 5)]
+    rows = ranked.groupBy("name").agg(F.array(*begins).alias("begins")).collect()  # a row for each name
+    return {r["name"]: [v for v in r["begins"] if v is not None] for r in rows}
 
 
 def customer_cohort_retention(merged: DataFrame) -> DataFrame:
