@@ -206,13 +206,14 @@ def links_inside(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def improved_graph(
-    vectors: DataFrame, graph: DataFrame | None, keep: int, threshold: float, sets: int, rounds: int, seed: int, settled: float = 0.001
+    vectors: DataFrame, graph: DataFrame | None, keep: int, threshold: float, sets: int, rounds: int, seed: int, settled: float = 0.01
 ) -> tuple[DataFrame, DataFrame]:
     """Each vector's ``keep`` closest neighbours so far, and all links met on the way.
 
     Neighbours from ``sets`` sets of buckets join those of ``graph``.  Then rounds of
-    neighbours' neighbours follow until less than ``settled`` of the entries are new,
-    ``rounds`` at most.
+    neighbours' neighbours follow, two at least, until no more than ``settled`` of the
+    neighbours above the threshold are new, or ``rounds`` have passed.  (Neighbours
+    below it go on changing for long in data without structure.)
     """
     spark, folder = vectors.sparkSession, new_run_dir(vectors.sparkSession, "embedding-graph")
     links = []
@@ -223,8 +224,10 @@ def improved_graph(
         links.append(pairs.where(F.col("similarity") >= threshold).select("a", "b"))
         closest(pairs if graph is None else pairs.union(graph), keep).write.parquet(f"{folder}/graph-{number}")
         before, graph = graph, spark.read.schema(PAIRS).parquet(f"{folder}/graph-{number}")
-        if number and graph.join(before, ["a", "b"], "left_anti").count() <= settled * graph.count():
-            break
+        if number > 1:
+            close = graph.where(F.col("similarity") >= threshold)
+            if close.join(before, ["a", "b"], "left_anti").count() <= settled * close.count():
+                break
     return graph, reduce(DataFrame.union, links)
 
 
