@@ -184,7 +184,9 @@ def cheapest_repairs(sequences: list[bytes]) -> list[tuple[int, str]]:
 def ordered_turns(turns: DataFrame) -> DataFrame:
     """All turns with their place ``at`` in the order of conversations and turns, ``fault`` and ``role_kind``, stored.
 
-    A null role or text counts as one space.  Turns of one number follow one another by role, then by a hash of the text.
+    A null role or text counts as one space, turns without a number come first, and turns without a ``conv_id`` are one
+    conversation.  Turns of one number follow one another by role, then by a hash of the text.  Repeated rows are repeated
+    turns, other columns are ignored, and an empty table gives an empty one.
     """
     spark, path = turns.sparkSession, new_run_dir(turns.sparkSession, "conversation-turns")
     initial = F.substring("role", 1, 1)

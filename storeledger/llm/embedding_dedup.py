@@ -28,6 +28,8 @@ from storeledger.operators.components import connected_components
 
 #: Vectors that are compared with each other in one bucket or block.
 BUCKET, BLOCK = 256, 2048
+#: Sets of buckets that the first search starts from; each further one takes twice as many.
+START_SETS = 8
 PAIRS = "a long, b long, similarity double"
 
 
@@ -263,7 +265,7 @@ def near_duplicate_vectors(
     graph, components = None, spark.createDataFrame([], "node long, component long")
     for attempt in range(attempts):
         # Twice as many buckets each time, for links that lie far from all others.
-        graph, links = improved_graph(vectors, graph, neighbours, threshold, 2 << min(attempt, 5), rounds, attempt)
+        graph, links = improved_graph(vectors, graph, neighbours, threshold, START_SETS << min(attempt, 4), rounds, attempt)
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = connected_components(known.union(links))
         missed, links = audited_links(vectors, components, threshold, audit, attempt)

@@ -33,6 +33,7 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     The columns ``keys`` tell rows apart; rows alike in all of them count as one
     text.  Rows already partitioned by some of the keys are not moved.  Upper and
     lower case are alike.  A null text and one without words have fingerprint 0.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     words = F.split(F.btrim(F.lower(F.coalesce("text", F.lit(""))), F.lit(BLANKS)), f"[{BLANKS}]+")
     # The last word has none after it and is a term by itself.  The one-element array gives the words a name, so a text is split once.
