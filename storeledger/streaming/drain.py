@@ -58,7 +58,9 @@ def run_until_idle(
                 seen.add(bid)
                 rows += n
                 last_input = time.monotonic()
-        if _field(query.status, "isTriggerActive"):
+        status = query.status
+        # A trigger that only looks for new input is active too, but has no data.
+        if _field(status, "isTriggerActive") and _field(status, "isDataAvailable"):
             last_input = time.monotonic()
         now = time.monotonic()
         if (stop_event is not None and stop_event.is_set()) or (stop_file and os.path.exists(stop_file)):
