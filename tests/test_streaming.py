@@ -1,6 +1,7 @@
 """Stream ingest: equal to the batch rule, replay-safe, restart-safe."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,8 +137,6 @@ def test_watermark_dedup_keeps_one_header_per_sale(spark, sf001):
 
 
 def test_drain_stops_on_request_and_on_idle(spark, sf001):
-    import threading
-
     from storeledger.streaming.drain import run_until_idle
 
     work = new_run_dir(spark, "drain-test")
@@ -157,6 +156,51 @@ def test_drain_stops_on_request_and_on_idle(spark, sf001):
     assert same_rows(headers, P.accepted_headers(P.decoded_events(spark, sf001)).select(*E.HEADER_COLUMNS))
 
 
+def test_looking_for_new_input_does_not_put_off_the_idle_stop():
+    from types import SimpleNamespace
+
+    from storeledger.streaming.drain import run_until_idle
+
+    class AlwaysLooking(SimpleNamespace):
+        """A query without input whose trigger is active whenever it is asked."""
+
+        def stop(self):
+            self.isActive = False
+
+        def awaitTermination(self):
+            assert not self.isActive
+
+        def exception(self):
+            return None
+
+    looking = {"isTriggerActive": True, "isDataAvailable": False}
+    query = AlwaysLooking(isActive=True, recentProgress=[], status=looking)
+    guard = threading.Event()
+    threading.Timer(5, guard.set).start()
+    assert run_until_idle(query, idle_seconds=0.2, poll_seconds=0.05, stop_event=guard).reason == "idle"
+
+
+def test_an_offset_range_in_several_files_is_one_micro_batch(spark):
+    work = new_run_dir(spark, "files-test")
+    # Made-up records; the second range has fewer of them than files.
+    offsets = [*range(40), 99]
+    sent = dt.datetime(2024, 1, 1)
+    records = spark.createDataFrame([(n, 0, sent, bytearray(b"{}")) for n in offsets], TOPIC_SCHEMA)
+    stage_topic_files(spark, records, f"{work}/topic", 2, events_per_file=5)
+    files = spark.read.parquet(f"{work}/topic/chunk-00000").select(F.input_file_name()).distinct().count()
+    assert files == 5
+    seen = []
+    query = (
+        topic_file_stream(spark, f"{work}/topic")
+        .writeStream.foreachBatch(lambda batch, _: seen.append(sorted(r["event_offset"] for r in batch.collect())))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert seen == [list(range(40)), [99]]
+
+
 def test_second_stream_into_one_output_keeps_the_first_streams_sales(spark, sf001):
     work = new_run_dir(spark, "two-streams-test")
     stage_topic_files(spark, read_table(spark, sf001, "sale_events"), f"{work}/topic", 2)
