@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from storeledger.common import read_table
 from storeledger.operators import events as E
 from storeledger.plans import events as P
 
@@ -160,3 +161,8 @@ def test_encoded_events_decode_back_to_the_sale(spark, sf001):
     reasons = {r.reason for r in decoded.where(F.col("reason").isNotNull()).select("reason").distinct().collect()}
     assert reasons <= {"missing_amount"}
     assert msgs.count() == expected.count()
+
+
+def test_decoding_cleans_text_and_looks_up_fields_once(spark, sf001):
+    plan = E.decode_events(read_table(spark, sf001, "sale_events"))._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(step) for step in ("makeValid", "$.sale_id", "$.dept_id")] == [1, 1, 1]
