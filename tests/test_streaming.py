@@ -201,6 +201,18 @@ def test_an_offset_range_in_several_files_is_one_micro_batch(spark):
     assert seen == [list(range(40)), [99]]
 
 
+def test_a_larger_snapshot_is_replayed_in_more_micro_batches_not_larger_ones(spark, monkeypatch):
+    work = new_run_dir(spark, "long-replay-test")
+    sent = dt.datetime(2024, 1, 1)
+    # Made-up records: only their number counts, so none is a valid event.
+    records = spark.createDataFrame([(n, 0, sent, bytearray(b"{}")) for n in range(60)], TOPIC_SCHEMA)
+    records.write.parquet(f"{work}/sale_events.parquet")
+    monkeypatch.setattr("storeledger.sources.topic.EVENTS_PER_MICRO_BATCH", 10)
+    ingest = P.run_topic_ingest(spark, work, IngestOptions(archive=False))
+    sizes = spark.read.parquet(ingest.path("quarantine")).groupBy("batch_id").count()
+    assert [r["count"] for r in sizes.collect()] == [10] * 6
+
+
 def test_second_stream_into_one_output_keeps_the_first_streams_sales(spark, sf001):
     work = new_run_dir(spark, "two-streams-test")
     stage_topic_files(spark, read_table(spark, sf001, "sale_events"), f"{work}/topic", 2)
