@@ -37,9 +37,16 @@ def warehouse_nightly_run(
     """
     wh = warehouse or Warehouse(spark)
     wh.create_tables()
-    ingest = ingest or run_topic_ingest(spark, root, IngestOptions(archive=False))
     landed_lines = read_table(spark, root, "sale_items_raw").select(*SALE_ITEM_LINE_COLUMNS)
-    batch = wh.write(merged_sales(spark, root), "sales_fact", mode="overwrite")
+    # The stream's micro-batches leave cores idle, which the batch tables can use.
+    stored = run_concurrently(
+        {
+            "stream": lambda: ingest or run_topic_ingest(spark, root, IngestOptions(archive=False)),
+            "sales": lambda: wh.write(merged_sales(spark, root), "sales_fact", mode="overwrite"),
+            "lines": lambda: store_lines(wh, landed_lines, "overwrite"),
+        }
+    )
+    ingest, batch = stored["stream"], stored["sales"]
     # A sale that also landed in batch counts as the batch has it.
     only_streamed = ingest.read("headers").join(batch.select("sale_id"), "sale_id", "left_anti").select(*batch.columns)
     only_streamed.write.mode("overwrite").parquet(wh.path("stream_only_sales"))
@@ -47,7 +54,6 @@ def warehouse_nightly_run(
     added_lines = ingest.read("items").join(added.select("sale_id"), "sale_id", "left_semi").select(*SALE_ITEM_LINE_COLUMNS)
 
     sales = wh.write(added, "sales_fact", mode="append")
-    store_lines(wh, landed_lines, "overwrite")
     store_lines(wh, added_lines, "append")
     lines = landed_lines.unionByName(added_lines)
     filled = {
