@@ -213,6 +213,19 @@ def test_a_larger_snapshot_is_replayed_in_more_micro_batches_not_larger_ones(spa
     assert [r["count"] for r in sizes.collect()] == [10] * 6
 
 
+def test_a_large_archive_is_written_by_several_tasks(spark):
+    ingest = SaleEventIngest(spark, new_run_dir(spark, "archive-test"))
+    # Made-up payloads of a megabyte each.
+    value = F.encode(F.concat(F.lit('{"note": "'), F.repeat(F.lit("x"), F.lit(1_000_000)), F.lit('"}')), "UTF-8")
+    records = spark.range(0, 40, 1, 8).select(
+        F.col("id").alias("event_offset"), F.lit(0).alias("topic_partition"), F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("received_at"), value.alias("value")
+    )
+    ingest.process_batch(records, 0)
+    archived = ingest.read_archived_events()
+    assert archived.count() == 40
+    assert len(archived.inputFiles()) == 2
+
+
 def test_second_stream_into_one_output_keeps_the_first_streams_sales(spark, sf001):
     work = new_run_dir(spark, "two-streams-test")
     stage_topic_files(spark, read_table(spark, sf001, "sale_events"), f"{work}/topic", 2)
