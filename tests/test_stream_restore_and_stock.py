@@ -1,11 +1,14 @@
 """Tables rebuilt from the archive, and stock followed through the stream."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from storeledger.common import new_run_dir, read_table
 from storeledger.operators import events as E
 from storeledger.plans import events as P
+from storeledger.schemas import TOPIC_SCHEMA
 from storeledger.streaming.ingest import IngestOptions, SaleEventIngest
 from storeledger.streaming.stock import first_shortages, read_stock_alerts
 
@@ -26,6 +29,21 @@ def test_tables_are_restored_from_the_archive(spark, request, folder):
             assert rows(a) == rows(b)
 
 
+def test_each_micro_batch_is_restored_by_itself(spark):
+    def event(offset, sale_id):
+        # Events made up for this test.
+        body = f'{{"sale_id": "{sale_id}", "sale_time": "2024-01-01T10:00:00", "subtotal": 1, "tax": 0, "total": 1}}'
+        return offset, 0, dt.datetime(2024, 1, 1, 10), bytearray(body.encode())
+
+    written = SaleEventIngest(spark, new_run_dir(spark, "two-topics-test"))
+    # Both streams have an event 1; only the second one's repeats a sale.
+    for stream, events in {"first": [event(0, "A"), event(1, "B")], "second": [event(0, "C"), event(1, "A")]}.items():
+        written.process_batch(spark.createDataFrame(events, TOPIC_SCHEMA), 0, stream)
+    restored = SaleEventIngest(spark, new_run_dir(spark, "restore-test"))
+    restored.restore_from(written)
+    assert sorted(r["sale_id"] for r in restored.read("headers").collect()) == ["A", "B", "C"]
+
+
 def alerts_one_by_one(spark, root):
     """The alerts found by walking through the accepted events in order."""
     products = {}
