@@ -213,6 +213,19 @@ def test_a_larger_snapshot_is_replayed_in_more_micro_batches_not_larger_ones(spa
     assert [r["count"] for r in sizes.collect()] == [10] * 6
 
 
+def test_gaps_between_offsets_do_not_crowd_events_into_one_micro_batch(spark, monkeypatch):
+    work = new_run_dir(spark, "gaps-test")
+    sent = dt.datetime(2024, 1, 1)
+    # Made-up records: only their number counts, so none is a valid event.
+    offsets = [*range(59), 1_000_000]
+    spark.createDataFrame([(n, 0, sent, bytearray(b"{}")) for n in offsets], TOPIC_SCHEMA).write.parquet(f"{work}/sale_events.parquet")
+    monkeypatch.setattr("storeledger.sources.topic.EVENTS_PER_MICRO_BATCH", 10)
+    ingest = P.run_topic_ingest(spark, work, IngestOptions(archive=False))
+    stored = spark.read.parquet(ingest.path("quarantine"))
+    assert [r["count"] for r in stored.groupBy("batch_id").count().collect()] == [10] * 6
+    assert sorted(r["event_offset"] for r in stored.select("event_offset").collect()) == offsets
+
+
 def test_a_large_archive_is_written_by_several_tasks(spark):
     ingest = SaleEventIngest(spark, new_run_dir(spark, "archive-test"))
     # Made-up payloads of a megabyte each.
